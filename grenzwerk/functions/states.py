@@ -28,10 +28,11 @@ def recode_substrings(c: Column, mapping=STATE_NAMES) -> Column:
     each rule on the original value keeps 'W' -> 'Vienna' from being rewritten
     again by the later 'V' rule.
     """
-    acc = c
-    for code, name in mapping:
-        acc = F.when(F.instr(c, code) > 0, F.replace(acc, F.lit(code), F.lit(name))).otherwise(acc)
-    return acc
+    rules = F.array(*[F.struct(F.lit(code).alias("code"), F.lit(name).alias("name")) for code, name in mapping])
+    return F.aggregate(
+        rules, c,
+        lambda acc, r: F.when(F.instr(c, r["code"]) > 0, F.replace(acc, r["code"], r["name"])).otherwise(acc),
+    )
 
 
 def recode_exact(c: Column, mapping=STATE_NAMES) -> Column:

@@ -28,7 +28,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.geometry import closed_ring_sql, ring_area2_sql
 from . import walks as W
 
 GK = "gk"
@@ -43,18 +42,25 @@ def oriented_edges(df: DataFrame, by: Sequence[str], geometry: str = "geometry")
     """
     gk = F.struct(*[F.col(c) for c in by]).alias(GK) if by else F.struct(F.lit(0).alias("all")).alias(GK)
     polys = df.filter(F.col(geometry).isNotNull()).select(gk, F.posexplode(geometry).alias("pi", "poly"))
-    rings = (
-        polys.select(GK, F.posexplode("poly").alias("ri", "ring"))
-        .select(GK, "ri", F.expr(closed_ring_sql("ring")).alias("ring"))
-        .filter(F.size("ring") >= 3)
-        .withColumn("a2", F.expr(ring_area2_sql("ring")))
-        .withColumn("flip", ((F.col("ri") == 0) & (F.col("a2") < 0)) | ((F.col("ri") > 0) & (F.col("a2") > 0)))
+    # Rings are indexed in place: an open ring gets its closing edge through
+    # the modular successor index, so no closed copy of the ring is built.
+    rings = polys.select(GK, F.posexplode("poly").alias("ri", "ring")).select(
+        GK, "ri", "ring",
+        F.expr("size(ring) - IF(size(ring) > 1 AND ring[0] = ring[size(ring) - 1], 1, 0)").alias("m"),
+    ).filter(F.col("m") >= 3)
+    area2 = (
+        "-aggregate(sequence(0, m - 1), 0D, (acc, i) -> acc + "
+        "(ring[(i + 1) % m].x - ring[i].x) * (ring[(i + 1) % m].y + ring[i].y - 2 * ring[0].y))"
     )
-    edges = rings.select(
+    oriented = rings.select(GK, "ri", "ring", "m", F.expr(area2).alias("a2")).select(
+        GK, "ring", "m",
+        (((F.col("ri") == 0) & (F.col("a2") < 0)) | ((F.col("ri") > 0) & (F.col("a2") > 0))).alias("flip"),
+    )
+    edges = oriented.select(
         GK,
         F.expr(
-            "inline(transform(sequence(0, size(ring) - 2), i -> IF(flip, "
-            "named_struct('a', ring[i + 1], 'b', ring[i]), named_struct('a', ring[i], 'b', ring[i + 1]))))"
+            "inline(transform(sequence(0, m - 1), i -> IF(flip, "
+            "named_struct('a', ring[(i + 1) % m], 'b', ring[i]), named_struct('a', ring[i], 'b', ring[(i + 1) % m]))))"
         ),
     )
     return edges.filter((F.col("a.x") != F.col("b.x")) | (F.col("a.y") != F.col("b.y")))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions import sql
 from ..functions.codes import NA_TOKENS, district_of, na_to_null, split_codes, strip_whole_double
 from ..functions.states import STATE_NAMES, recode_exact, recode_substrings
 from ..operators.relational import left_join_null_safe
@@ -94,3 +95,36 @@ def district_postal_bridge(localities: DataFrame, districts: DataFrame) -> DataF
     )
     joined = left_join_null_safe(pairs, district_register(districts), ["political_district_code"])
     return joined.select("state", "political_district_code", "political_district", "postal_code")
+
+
+# Reference results in SQL (DuckDB dialect) over the raw tables, used by the tests.
+
+POSTAL_DIRECTORY_SQL = f"""
+SELECT 'AT' AS country, {sql.strip(sql.na('plz'))} AS postal_code, {sql.recode_substrings(sql.na('bundesland'))} AS state,
+       {sql.na('ort')} AS city
+FROM postal_sheet WHERE {sql.na('adressierbar')} = 'Ja'"""
+
+POSTAL_DIRECTORY_EXACT_STATES_SQL = f"""
+SELECT 'AT' AS country, {sql.strip(sql.na('plz'))} AS postal_code, {sql.recode_exact(sql.na('bundesland'))} AS state,
+       {sql.na('ort')} AS city
+FROM postal_sheet WHERE {sql.na('adressierbar')} = 'Ja'"""
+
+MUNICIPALITY_REGISTER_SQL = f"""
+SELECT {sql.code('municipality_code')} AS municipality_code, {sql.na('municipality_name')} AS municipality,
+       {sql.code('postal_code')} AS postal_code
+FROM municipality_list"""
+
+DISTRICT_REGISTER_SQL = f"""
+SELECT {sql.code('pol_district_code')} AS political_district_code, {sql.na('political_district')} AS political_district,
+       {sql.na('federal_province')} AS state
+FROM district_list"""
+
+DISTRICT_POSTAL_BRIDGE_SQL = f"""
+WITH tokens AS (
+  SELECT substr({sql.na('gemeindekennziffer')}, 1, 3) AS political_district_code,
+         unnest(coalesce(string_split({sql.code('postleitzahl')}, ' '), [NULL])) AS postal_code
+  FROM locality_list),
+pairs AS (SELECT DISTINCT political_district_code, postal_code FROM tokens),
+districts AS ({DISTRICT_REGISTER_SQL})
+SELECT d.state, p.political_district_code, d.political_district, p.postal_code
+FROM pairs p LEFT JOIN districts d ON p.political_district_code IS NOT DISTINCT FROM d.political_district_code"""
