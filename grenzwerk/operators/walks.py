@@ -31,99 +31,143 @@ from ..session import cut_lineage
 GK = "gk"
 
 
-def _successors(edges: DataFrame) -> DataFrame:
-    """(gk, p, e, nxt): the edge that follows each edge in its walk system."""
-    both = edges.select(GK, F.lit(0).alias("p"), "a", "b").unionByName(
-        edges.select(GK, F.lit(1).alias("p"), F.col("b").alias("a"), F.col("a").alias("b"))
+def _numbered(edges: DataFrame) -> DataFrame:
+    """Edges with a compact unique id; the checkpoint makes the ids stable."""
+    return cut_lineage(cut_lineage(edges).withColumn("id", F.monotonically_increasing_id()))
+
+
+def _systems(edges: DataFrame) -> DataFrame:
+    """(gk, p, id, a, b) for both walk systems.
+
+    The complement system (p = 1, reversed edges, negative ids) differs from
+    the region system only at vertices where several boundary pieces meet, so
+    it is traced only for groups that have such a vertex; elsewhere holes are
+    the region's negative walks.
+    """
+    pinch = edges.groupBy(GK, "a").count().filter(F.col("count") > 1).select(GK).distinct()
+    region = edges.select(GK, F.lit(0).alias("p"), "id", "a", "b")
+    comp = edges.join(pinch, GK, "left_semi").select(
+        GK, F.lit(1).alias("p"), (-F.col("id") - 1).alias("id"), F.col("b").alias("a"), F.col("a").alias("b")
     )
-    e = F.struct("a", "b")
+    return region.unionByName(comp)
+
+
+def _successors(both: DataFrame) -> DataFrame:
+    """(id, nxt): the edge that follows each edge in its walk system.
+
+    At a vertex, an arriving edge continues with the first departing edge
+    clockwise from it; the window is per vertex, so it is small and spread
+    over all tasks.
+    """
     arrivals = both.select(
         GK, "p", F.col("b").alias("v"),
         F.atan2(F.col("a.y") - F.col("b.y"), F.col("a.x") - F.col("b.x")).alias("ang"),
-        F.lit(0).alias("kind"), e.alias("e"),
+        F.lit(0).alias("kind"), "id",
     )
     departures = both.select(
         GK, "p", F.col("a").alias("v"),
         F.atan2(F.col("b.y") - F.col("a.y"), F.col("b.x") - F.col("a.x")).alias("ang"),
-        F.lit(1).alias("kind"), e.alias("e"),
+        F.lit(1).alias("kind"), "id",
     )
     ev = arrivals.unionByName(departures)
     w = Window.partitionBy(GK, "p", "v").orderBy(F.desc("ang"), F.desc("kind"))
-    dep = F.when(F.col("kind") == 1, F.col("e"))
+    dep = F.when(F.col("kind") == 1, F.col("id"))
     after = F.first(dep, ignorenulls=True).over(w.rowsBetween(1, Window.unboundedFollowing))
     wrap = F.first(dep, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return ev.select(GK, "p", "kind", "e", F.coalesce(after, wrap).alias("nxt")).filter(F.col("kind") == 0).drop("kind")
+    return ev.select("kind", "id", F.coalesce(after, wrap).alias("nxt")).filter(F.col("kind") == 0).drop("kind")
+
+
+def _double(t: DataFrame, step: int) -> DataFrame:
+    """One pointer-doubling step on (id, nxt, m, off)."""
+    b = t.select(F.col("id").alias("b_id"), F.col("nxt").alias("b_nxt"), F.col("m").alias("b_m"),
+                 F.col("off").alias("b_off"))
+    j = t.join(b, t["nxt"] == b["b_id"])
+    keep = [c for c in ("prev_m",) if c in t.columns]
+    return j.select(
+        "id", F.col("b_nxt").alias("nxt"), F.least("m", "b_m").alias("m"),
+        F.when(F.col("b_m") < F.col("m"), F.lit(step) + F.col("b_off")).otherwise(F.col("off")).alias("off"),
+        *keep,
+    )
 
 
-def trace(edges: DataFrame) -> DataFrame:
-    """Label walks: (gk, p, e, m, off, len, rank) with m the walk's least edge.
+def trace(edges: DataFrame, doublings_per_checkpoint: int = 2) -> DataFrame:
+    """Label walks: (gk, p, id, a, b, m, off, len, rank), checkpointed.
 
-    ``rank`` numbers the edges of a walk from 0 starting at ``m``.
+    ``m`` is the least edge id of the walk, ``rank`` numbers the edges of a
+    walk from 0 at ``m``.  Rows of the doubling table are four longs, so each
+    round shuffles little; ``doublings_per_checkpoint`` doublings run between
+    checkpoints.
     """
-    nxt = _successors(edges)
-    bound = nxt.groupBy(GK, "p").count().agg(F.max("count")).first()[0] or 1
+    both = cut_lineage(_systems(_numbered(edges)))
+    bound = both.groupBy(GK, "p").count().agg(F.max("count")).first()[0] or 1
     rounds = max(0, math.ceil(math.log2(bound)))
     t = cut_lineage(
-        nxt.select(GK, "p", "e", "nxt", F.col("e").alias("m"), F.lit(0).cast("bigint").alias("off"))
-    )
-    for k in range(rounds):
-        step = 1 << k
-        b = t.select(
-            F.col(GK).alias("b_gk"), F.col("p").alias("b_p"), F.col("e").alias("b_e"),
-            F.col("nxt").alias("b_nxt"), F.col("m").alias("b_m"), F.col("off").alias("b_off"),
-        )
-        j = t.join(b, (t[GK] == b["b_gk"]) & (t["p"] == b["b_p"]) & (t["nxt"] == b["b_e"]))
-        t = cut_lineage(
-            j.select(
-                GK, "p", "e",
-                F.col("b_nxt").alias("nxt"),
-                F.least("m", "b_m").alias("m"),
-                F.when(F.col("b_m") < F.col("m"), F.lit(step) + F.col("b_off")).otherwise(F.col("off")).alias("off"),
-            )
-        )
-    wl = Window.partitionBy(GK, "p", "m")
-    return t.select(
-        GK, "p", "e", "m", "off",
-        F.count(F.lit(1)).over(wl).alias("len"),
-    ).withColumn("rank", (F.col("len") - F.col("off")) % F.col("len"))
+        _successors(both).select("id", "nxt", F.col("id").alias("m"), F.lit(0).cast("bigint").alias("off"))
+    )
+    # After a doubling that changes no label every window already covers its
+    # walk (while a walk is longer than the window, the edge 2^k before its
+    # least edge still gains it), so the loop stops early.
+    k = 0
+    while k < rounds:
+        steps = min(doublings_per_checkpoint, rounds - k)
+        for i in range(steps):
+            if i == steps - 1:
+                t = t.withColumn("prev_m", F.col("m"))
+            t = _double(t, 1 << k)
+            k += 1
+        t = cut_lineage(t)
+        if k < rounds and t.filter(F.col("m") != F.col("prev_m")).limit(1).count() == 0:
+            break
+    labelled = both.join(t.select("id", "m", "off"), "id")
+    sizes = labelled.groupBy("m").agg(F.count(F.lit(1)).alias("len"))
+    out = labelled.join(sizes, "m").withColumn("rank", (F.col("len") - F.col("off")) % F.col("len"))
+    return cut_lineage(out.select(GK, "p", "id", "a", "b", "m", "off", "len", "rank"))
 
 
 def walk_stats(traced: DataFrame) -> DataFrame:
-    """Per walk: signed area, length, edge count and bounding box."""
-    a, b = "e.a", "e.b"
-    dx = F.col(f"{b}.x") - F.col(f"{a}.x")
-    dy = F.col(f"{b}.y") - F.col(f"{a}.y")
+    """Per walk: signed area, length, edge count, bounding box and its first edge."""
+    dx = F.col("b.x") - F.col("a.x")
+    dy = F.col("b.y") - F.col("a.y")
     return traced.groupBy(GK, "p", "m").agg(
-        (-F.sum(dx * (F.col(f"{b}.y") + F.col(f"{a}.y"))) / 2).alias("area"),
+        (-F.sum(dx * (F.col("b.y") + F.col("a.y"))) / 2).alias("area"),
         F.sum(F.hypot(dx, dy)).alias("length"),
         F.count(F.lit(1)).alias("edges"),
-        F.min(f"{a}.x").alias("xmin"), F.min(f"{a}.y").alias("ymin"),
-        F.max(f"{a}.x").alias("xmax"), F.max(f"{a}.y").alias("ymax"),
+        F.min("a.x").alias("xmin"), F.min("a.y").alias("ymin"),
+        F.max("a.x").alias("xmax"), F.max("a.y").alias("ymax"),
+        F.min_by(F.struct("a", "b"), "rank").alias("first_edge"),
     )
 
 
 def group_measures(stats: DataFrame) -> DataFrame:
-    """Per group: area, perimeter, parts, holes and bounding box of the union."""
+    """Per group: area, perimeter, parts, holes and bounding box of the union.
+
+    Holes are the positive complement walks where the complement was traced,
+    otherwise the negative region walks.
+    """
     region = F.col("p") == 0
-    return stats.groupBy(GK).agg(
+    m = stats.groupBy(GK).agg(
         F.sum(F.when(region, F.col("area"))).alias("area"),
         F.sum(F.when(region, F.col("length"))).alias("perimeter"),
         F.count(F.when(region & (F.col("area") > 0), 1)).alias("parts"),
-        F.count(F.when(~region & (F.col("area") > 0), 1)).alias("holes"),
+        F.count(F.when(~region & (F.col("area") > 0), 1)).alias("c_holes"),
+        F.count(F.when(region & (F.col("area") < 0), 1)).alias("r_holes"),
+        F.max((~region).cast("int")).alias("traced_complement"),
         F.min(F.when(region, F.col("xmin"))).alias("xmin"),
         F.min(F.when(region, F.col("ymin"))).alias("ymin"),
         F.max(F.when(region, F.col("xmax"))).alias("xmax"),
         F.max(F.when(region, F.col("ymax"))).alias("ymax"),
     )
+    holes = F.when(F.col("traced_complement") == 1, F.col("c_holes")).otherwise(F.col("r_holes"))
+    return m.select(GK, "area", "perimeter", "parts", holes.alias("holes"), "xmin", "ymin", "xmax", "ymax")
 
 
 def walk_rings(traced: DataFrame, p: int) -> DataFrame:
     """(gk, m, ring): each walk of system ``p`` as a closed vertex list from its least edge."""
     pts = traced.filter(F.col("p") == p).groupBy(GK, "m").agg(
-        F.array_sort(F.collect_list(F.struct("rank", F.col("e.a").alias("pt")))).alias("seq")
+        F.array_sort(F.collect_list(F.struct("rank", F.col("a").alias("pt")))).alias("seq")
     )
     ring = F.transform("seq", lambda s: s["pt"])
-    return pts.select(GK, "m", F.concat(ring, F.array(F.col("m.a"))).alias("ring"))
+    return pts.select(GK, "m", F.concat(ring, F.slice(ring, 1, 1)).alias("ring"))
 
 
 def assign_inner(traced: DataFrame, stats: DataFrame, p: int) -> DataFrame:
@@ -137,12 +181,12 @@ def assign_inner(traced: DataFrame, stats: DataFrame, p: int) -> DataFrame:
     s = stats.filter(F.col("p") == p)
     inner = s.filter(F.col("area") < 0).select(
         GK, F.col("m").alias("inner"),
-        ((F.col("m.a.x") + F.col("m.b.x")) / 2).alias("px"),
-        ((F.col("m.a.y") + F.col("m.b.y")) / 2).alias("py"),
+        ((F.col("first_edge.a.x") + F.col("first_edge.b.x")) / 2).alias("px"),
+        ((F.col("first_edge.a.y") + F.col("first_edge.b.y")) / 2).alias("py"),
     )
     outer = s.filter(F.col("area") > 0).select(GK, F.col("m").alias("outer"), F.col("area").alias("outer_area"))
     oedges = traced.filter(F.col("p") == p).join(outer.withColumnRenamed("outer", "m"), [GK, "m"]).select(
-        GK, F.col("m").alias("outer"), "outer_area", F.col("e.a").alias("a"), F.col("e.b").alias("b")
+        GK, F.col("m").alias("outer"), "outer_area", "a", "b"
     )
     height = oedges.agg(F.avg(F.abs(F.col("b.y") - F.col("a.y")))).first()[0] or 1.0
     band_h = max(height * 8.0, 1e-9)
@@ -176,14 +220,28 @@ def group_geometry(traced: DataFrame, stats: DataFrame) -> DataFrame:
     return polys.groupBy(GK).agg(F.array_sort(F.collect_list("poly")).alias("geometry"))
 
 
+def _complement_system(traced: DataFrame, stats: DataFrame):
+    """Complement walks (p = 1) for every group: traced ones where present,
+    otherwise the region walks reversed (same edges, negated area)."""
+    traced_groups = stats.filter(F.col("p") == 1).select(GK).distinct()
+    s = stats.filter(F.col("p") == 1).unionByName(
+        stats.filter(F.col("p") == 0).join(traced_groups, GK, "left_anti")
+        .withColumn("area", -F.col("area")).withColumn("p", F.lit(1))
+    )
+    t = traced.filter(F.col("p") == 1).unionByName(
+        traced.filter(F.col("p") == 0).join(traced_groups, GK, "left_anti").withColumn("p", F.lit(1))
+    )
+    return t, s
+
+
 def complement_components(traced: DataFrame, stats: DataFrame) -> DataFrame:
     """Bounded components of the complement per group: (gk, m, area, perimeter, bbox).
 
     A component is a positive walk of the complement system minus the islands
     (negative complement walks) it contains.
     """
-    s1 = stats.filter(F.col("p") == 1)
-    owner = assign_inner(traced, stats, 1)
+    t1, s1 = _complement_system(traced, stats)
+    owner = assign_inner(t1, s1, 1)
     islands = owner.join(
         s1.select(GK, F.col("m").alias("inner"), F.col("area").alias("i_area"), F.col("length").alias("i_len")),
         [GK, "inner"],

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -26,11 +28,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint folder and drop its lineage.
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
     Used between rounds of iterative jobs (pointer jumping, label
     propagation) so plans stay small and a lost executor recomputes one round,
-    not the whole history.
+    not the whole history.  One write job per cut: unlike an RDD checkpoint
+    of an unpersisted plan, the rows are computed only once.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    folder = ensure_checkpoint_dir(spark).rstrip("/") + f"/grenzwerk-rounds/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(folder)
+    return spark.read.parquet(folder)
