@@ -263,4 +263,30 @@ def state_summary(spark: SparkSession, folder: str) -> DataFrame:
     return L.state_summary(_enriched(spark, folder), _t(spark, folder, POSTAL_SHEET))
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("DataFrame", "SparkSession", "F", "annotations")]
+
+
+
+# --- whole job, export ---------------------------------------------------
+
+def _out(spark: SparkSession, folder: str, job: str) -> str:
+    from .sinks.tables import output_root
+
+    return f"{output_root(spark)}/{job}/{folder.rstrip('/').split('/')[-1]}"
+
+
+def boundary_layers_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole batch job; returns the published state, municipality and postal layers."""
+    from .plans.build import build_layers
+
+    return build_layers(
+        _t(spark, folder, POSTAL_SHEET), _t(spark, folder, MUNICIPALITY_LIST), _t(spark, folder, DISTRICT_LIST),
+        _t(spark, folder, LOCALITY_LIST), _t(spark, folder, BOUNDARIES), _out(spark, folder, "build"),
+    )
+
+
+def export_layers(spark: SparkSession, folder: str) -> DataFrame:
+    """Layers delivered as keys, WKB MultiPolygon and bounding box."""
+    from .plans.build import export_layers as export
+
+    return export(_enriched(spark, folder), _out(spark, folder, "export"))
+__all__ = [n for n in dir() if not n.startswith("_") and n not in ("DataFrame", "SparkSession", "F", "annotations", "read_table", "sort_nulls_last")]

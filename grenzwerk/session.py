@@ -39,3 +39,33 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     folder = ensure_checkpoint_dir(spark).rstrip("/") + f"/grenzwerk-rounds/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(folder)
     return spark.read.parquet(folder)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per application).
+
+    Stages that run Python on executors (Arrow UDFs, ``mapInArrow``) unpickle
+    functions by module name; the package is zipped on the Spark driver and
+    handed to ``addPyFile``, which distributes it to every executor.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    fd, path = tempfile.mkstemp(prefix="grenzwerk-", suffix=".zip")
+    os.close(fd)
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as z:
+        for root, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(root, f)
+                    z.write(full, os.path.join("grenzwerk", os.path.relpath(full, pkg)))
+    spark.sparkContext.addPyFile(path)
+    _SHIPPED.add(app)
