@@ -62,19 +62,19 @@ def _successors(both: DataFrame) -> DataFrame:
     arrivals = both.select(
         GK, "p", F.col("b").alias("v"),
         F.atan2(F.col("a.y") - F.col("b.y"), F.col("a.x") - F.col("b.x")).alias("ang"),
-        F.lit(0).alias("kind"), "id",
+        F.lit(0).alias("kind"), "id", F.col("a").alias("start"),
     )
     departures = both.select(
         GK, "p", F.col("a").alias("v"),
         F.atan2(F.col("b.y") - F.col("a.y"), F.col("b.x") - F.col("a.x")).alias("ang"),
-        F.lit(1).alias("kind"), "id",
+        F.lit(1).alias("kind"), "id", F.col("a").alias("start"),
     )
     ev = arrivals.unionByName(departures)
     w = Window.partitionBy(GK, "p", "v").orderBy(F.desc("ang"), F.desc("kind"))
     dep = F.when(F.col("kind") == 1, F.col("id"))
     after = F.first(dep, ignorenulls=True).over(w.rowsBetween(1, Window.unboundedFollowing))
     wrap = F.first(dep, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return ev.select("kind", "id", F.coalesce(after, wrap).alias("nxt")).filter(F.col("kind") == 0).drop("kind")
+    return ev.select("kind", "id", "start", F.coalesce(after, wrap).alias("nxt")).filter(F.col("kind") == 0).drop("kind")
 
 
 def _double(t: DataFrame, step: int) -> DataFrame:
@@ -93,16 +93,19 @@ def _double(t: DataFrame, step: int) -> DataFrame:
 def trace(edges: DataFrame, doublings_per_checkpoint: int = 2) -> DataFrame:
     """Label walks: (gk, p, id, a, b, m, off, len, rank), checkpointed.
 
-    ``m`` is the least edge id of the walk, ``rank`` numbers the edges of a
-    walk from 0 at ``m``.  Rows of the doubling table are four longs, so each
-    round shuffles little; ``doublings_per_checkpoint`` doublings run between
+    ``m`` is the walk's least (start x, start y, edge id), ``rank`` numbers
+    the edges of a walk from 0 at ``m``.  Rows of the doubling table are a few
+    numbers, so each round shuffles little; ``doublings_per_checkpoint`` doublings run between
     checkpoints.
     """
     both = cut_lineage(_systems(_numbered(edges)))
     bound = both.groupBy(GK, "p").count().agg(F.max("count")).first()[0] or 1
     rounds = max(0, math.ceil(math.log2(bound)))
+    # The label is the walk's least (start vertex, id): rings then start at
+    # their smallest vertex whatever the partitioning that numbered the edges.
+    label = F.struct(F.col("start.x").alias("x"), F.col("start.y").alias("y"), F.col("id").alias("id"))
     t = cut_lineage(
-        _successors(both).select("id", "nxt", F.col("id").alias("m"), F.lit(0).cast("bigint").alias("off"))
+        _successors(both).select("id", "nxt", label.alias("m"), F.lit(0).cast("bigint").alias("off"))
     )
     # After a doubling that changes no label every window already covers its
     # walk (while a walk is longer than the window, the edge 2^k before its
