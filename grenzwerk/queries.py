@@ -290,3 +290,22 @@ def export_layers(spark: SparkSession, folder: str) -> DataFrame:
 
     return export(_enriched(spark, folder), _out(spark, folder, "export"))
 __all__ = [n for n in dir() if not n.startswith("_") and n not in ("DataFrame", "SparkSession", "F", "annotations", "read_table", "sort_nulls_last")]
+
+
+# --- polygon intersection --------------------------------------------------
+
+def coverage_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Overlapping municipality pairs of the current layer (expected empty)."""
+    from .plans.editions import coverage_overlaps as overlaps
+
+    return overlaps(_t(spark, folder, BOUNDARIES))
+
+
+def boundary_edition_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Municipality-by-municipality comparison of the older and current boundary layer."""
+    from .plans.editions import boundary_edition_changes as changes
+
+    return changes(_t(spark, folder, BOUNDARIES))
+
+
+__all__ = __all__ + ["coverage_overlaps", "boundary_edition_changes", "boundary_layers_build", "export_layers"]

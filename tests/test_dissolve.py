@@ -139,3 +139,35 @@ def test_coverage_gaps_are_the_holes_of_the_outline(spark, data_dir):
     assert sorted(by_case["hole_touching_shell"]) == [(1.0, 4.0)]
     assert sorted(by_case["island_in_hole"]) == [(8.0, 16.0)]
     assert sorted(by_case["two_holes_touching"]) == [(1.0, 4.0), (1.0, 4.0)]
+
+
+# (region A, region B, area of A ∩ B)
+PAIRS = {
+    "overlap": ([box(0, 0, 2, 2)], [box(1, 1, 3, 3)], 1.0),
+    "containment": ([box(0, 0, 3, 3)], [u(1, 1)], 1.0),
+    "shared_border": ([box(0, 0, 1, 2)], [u(1, 0), u(1, 1)], 0.0),
+    "t_junction": ([box(0, 0, 2, 1)], [u(0, 1), u(1, 1)], 0.0),
+    "identical": ([u(0, 0)], [rev(u(0, 0))], 1.0),
+    "disjoint": ([u(0, 0)], [u(5, 5)], 0.0),
+    "diamond": ([[[(1, -1), (2, 1), (1, 3), (0, 1), (1, -1)]]], [box(0, 0, 2, 2)], 3.0),
+    "half_shared": ([box(0, 0, 2, 2)], [box(1, 0, 3, 2)], 2.0),
+    "ring_and_hole": ([box(0, 0, 4, 4) + [list(reversed(box(1, 1, 3, 3)[0]))]], [box(2, 0, 5, 4)], 6.0),
+}
+
+
+def test_intersection_area(spark):
+    from grenzwerk.operators.dissolve import boundary_edges
+    from grenzwerk.operators.overlay import intersection_area
+
+    def frame(side):
+        rows = []
+        for name, (a, b, _) in PAIRS.items():
+            for p in (a if side == 0 else b):
+                rows.append((name, [[[{"x": float(x), "y": float(y)} for x, y in r] for r in p]]))
+        return spark.createDataFrame(rows, SCHEMA.replace("case", "pair"))
+
+    ea = boundary_edges(frame(0), ["pair"]).select(F.col("gk.pair").alias("pair"), "a", "b")
+    eb = boundary_edges(frame(1), ["pair"]).select(F.col("gk.pair").alias("pair"), "a", "b")
+    got = {r["pair"]: r["area"] for r in intersection_area(ea, eb).collect()}
+    for name, (_, _, want) in PAIRS.items():
+        assert got.get(name, 0.0) == pytest.approx(want, abs=1e-9), name
