@@ -33,7 +33,7 @@ from . import walks as W
 GK = "gk"
 
 
-def oriented_edges(df: DataFrame, by: Sequence[str], geometry: str = "geometry") -> DataFrame:
+def oriented_edges(df: DataFrame, by: Sequence[str], geometry: str = "geometry", carry: Sequence[str] = ()) -> DataFrame:
     """Directed edges (gk, a, b) of every non-null geometry, interior on the left.
 
     ``gk`` is a struct of the ``by`` columns.  Rings are closed when open, and
@@ -41,23 +41,24 @@ def oriented_edges(df: DataFrame, by: Sequence[str], geometry: str = "geometry")
     Zero-length edges are dropped.
     """
     gk = F.struct(*[F.col(c) for c in by]).alias(GK) if by else F.struct(F.lit(0).alias("all")).alias(GK)
-    polys = df.filter(F.col(geometry).isNotNull()).select(gk, F.posexplode(geometry).alias("pi", "poly"))
+    carry = list(carry)
+    polys = df.filter(F.col(geometry).isNotNull()).select(gk, *carry, F.posexplode(geometry).alias("pi", "poly"))
     # Rings are indexed in place: an open ring gets its closing edge through
     # the modular successor index, so no closed copy of the ring is built.
-    rings = polys.select(GK, F.posexplode("poly").alias("ri", "ring")).select(
-        GK, "ri", "ring",
+    rings = polys.select(GK, *carry, F.posexplode("poly").alias("ri", "ring")).select(
+        GK, *carry, "ri", "ring",
         F.expr("size(ring) - IF(size(ring) > 1 AND ring[0] = ring[size(ring) - 1], 1, 0)").alias("m"),
     ).filter(F.col("m") >= 3)
     area2 = (
         "-aggregate(sequence(0, m - 1), 0D, (acc, i) -> acc + "
         "(ring[(i + 1) % m].x - ring[i].x) * (ring[(i + 1) % m].y + ring[i].y - 2 * ring[0].y))"
     )
-    oriented = rings.select(GK, "ri", "ring", "m", F.expr(area2).alias("a2")).select(
-        GK, "ring", "m",
+    oriented = rings.select(GK, *carry, "ri", "ring", "m", F.expr(area2).alias("a2")).select(
+        GK, *carry, "ring", "m",
         (((F.col("ri") == 0) & (F.col("a2") < 0)) | ((F.col("ri") > 0) & (F.col("a2") > 0))).alias("flip"),
     )
     edges = oriented.select(
-        GK,
+        GK, *carry,
         F.expr(
             "inline(transform(sequence(0, m - 1), i -> IF(flip, "
             "named_struct('a', ring[(i + 1) % m], 'b', ring[i]), named_struct('a', ring[i], 'b', ring[(i + 1) % m]))))"
@@ -103,20 +104,44 @@ def edge_measures(edges: DataFrame) -> DataFrame:
     )
 
 
+def union_edges(src: DataFrame, by: Sequence[str], geometry: str = "geometry") -> DataFrame:
+    """Boundary edges for input that may overlap: polygons meeting in a way
+    that can hide overlap are split and clipped before cancellation."""
+    from ..plans.editions import suspicious_pairs
+    from ..session import cut_lineage
+    from .union import union_boundary
+
+    rows = cut_lineage(src.withColumn("pid", F.monotonically_increasing_id()))
+    edges = cut_lineage(oriented_edges(rows, by, geometry, carry=["pid"]))
+    ident = edges.select(F.struct(GK, "pid").alias("g_id"), "a", "b")
+    found = suspicious_pairs(ident).filter(F.col("ga.gk") == F.col("gb.gk"))
+    pairs = found.select(F.col("ga.gk").alias(GK), F.col("ga.pid").alias("p"), F.col("gb.pid").alias("q")).unionByName(
+        found.select(F.col("ga.gk").alias(GK), F.col("gb.pid").alias("p"), F.col("ga.pid").alias("q"))
+    )
+    return union_boundary(edges, pairs)
+
+
 def dissolve(df: DataFrame, by: Sequence[str], *, geometry: str = "geometry", dropna: bool = True,
-             with_geometry: bool = True) -> DataFrame:
+             with_geometry: bool = True, method: str = "coverage") -> DataFrame:
     """Union of each group's geometries with its measures.
 
     Returns the ``by`` columns, ``geometry`` (when ``with_geometry``), and
     area, perimeter, parts, holes, xmin, ymin, xmax, ymax.  ``dropna`` drops
     rows with a null key; otherwise null keys form their own group.  A group
     whose geometries are all null gets an empty list, zero measures and a
-    null box.
+    null box.  ``method='coverage'`` (default) expects polygons that do not
+    overlap and share border vertices; ``method='unary'`` also handles
+    overlaps, containment and vertices lying on a neighbour's edge.
     """
     by = list(by)
     src = df.dropna(subset=by) if (dropna and by) else df
     keys = src.select(F.struct(*[F.col(c) for c in by]).alias(GK) if by else F.struct(F.lit(0).alias("all")).alias(GK)).distinct()
-    edges = cancel_shared_edges(oriented_edges(src, by, geometry))
+    if method == "coverage":
+        edges = cancel_shared_edges(oriented_edges(src, by, geometry))
+    elif method == "unary":
+        edges = union_edges(src, by, geometry)
+    else:
+        raise ValueError("method must be 'coverage' or 'unary'")
     traced = W.trace(edges)
     stats = W.walk_stats(traced)
     measures = W.group_measures(stats)

@@ -1,0 +1,104 @@
+"""Boundary of the union of polygons that may overlap, touch mid-edge or nest.
+
+Edge cancellation alone is exact for a coverage.  For other input, only the
+polygons that meet in a way that can hide overlap (see
+:func:`..plans.editions.suspicious_pairs`) need more work:
+
+1. their edges are split where a partner's boundary meets them, so pieces
+   never cross and shared stretches become identical pieces;
+2. a piece strictly inside a partner polygon is dropped (midpoint ray
+   crossing parity against that partner's edges, joined on bands);
+3. all remaining pieces, with the untouched edges of every other polygon,
+   go through the usual cancellation (kept when present in one direction).
+
+Work is replicated only per suspicious pair, never per group.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ..session import cut_lineage
+from .dissolve import GK, cancel_shared_edges
+from .overlay import EPS
+
+
+def _meeting_points(pe: DataFrame, qe: DataFrame, h: float) -> DataFrame:
+    """(eid, pt): points strictly inside P-edges where a partner's edge meets them."""
+    def cells(df):
+        return df.select("*", F.explode(F.sequence(F.floor(F.least("a.x", "b.x") / h),
+                                                   F.floor(F.greatest("a.x", "b.x") / h))).alias("cx")) \
+            .select("*", F.explode(F.sequence(F.floor(F.least("a.y", "b.y") / h),
+                                              F.floor(F.greatest("a.y", "b.y") / h))).alias("cy"))
+    l = cells(pe).select(GK, "q", "cx", "cy", "eid", F.col("a").alias("p0"), F.col("b").alias("p1"))
+    r = cells(qe).select(GK, F.col("pid").alias("q"), "cx", "cy", F.col("a").alias("c"), F.col("b").alias("d"))
+    j = l.join(r, [GK, "q", "cx", "cy"]).filter(
+        (F.greatest("p0.x", "p1.x") >= F.least("c.x", "d.x")) & (F.greatest("c.x", "d.x") >= F.least("p0.x", "p1.x"))
+        & (F.greatest("p0.y", "p1.y") >= F.least("c.y", "d.y")) & (F.greatest("c.y", "d.y") >= F.least("p0.y", "p1.y"))
+    )
+    rx, ry = F.col("p1.x") - F.col("p0.x"), F.col("p1.y") - F.col("p0.y")
+    sx, sy = F.col("d.x") - F.col("c.x"), F.col("d.y") - F.col("c.y")
+    qx, qy = F.col("c.x") - F.col("p0.x"), F.col("c.y") - F.col("p0.y")
+    den = rx * sy - ry * sx
+    scale = F.hypot(rx, ry) * F.hypot(sx, sy)
+    t = (qx * sy - qy * sx) / den
+    u = (qx * ry - qy * rx) / den
+    parallel = F.abs(den) <= EPS * scale
+    collinear = parallel & (F.abs(qx * ry - qy * rx) <= EPS * scale)
+    pt = (F.when(F.abs(u) <= EPS, F.col("c")).when(F.abs(u - 1) <= EPS, F.col("d"))
+          .otherwise(F.struct((F.col("p0.x") + t * rx).alias("x"), (F.col("p0.y") + t * ry).alias("y"))))
+    crossing = j.filter(~parallel & (t > EPS) & (t < 1 - EPS) & (u > -EPS) & (u < 1 + EPS)).select("eid", pt.alias("pt"), "p0", "p1")
+    ends = [j.filter(collinear).select("eid", F.col(e).alias("pt"), "p0", "p1") for e in ("c", "d")]
+    pts = crossing.unionByName(ends[0]).unionByName(ends[1])
+    k = ((F.col("pt.x") - F.col("p0.x")) * (F.col("p1.x") - F.col("p0.x")) + (F.col("pt.y") - F.col("p0.y")) * (F.col("p1.y") - F.col("p0.y"))) \
+        / (F.pow(F.col("p1.x") - F.col("p0.x"), 2) + F.pow(F.col("p1.y") - F.col("p0.y"), 2))
+    return pts.filter((k > EPS) & (k < 1 - EPS)).select("eid", "pt").distinct()
+
+
+def union_boundary(edges: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Boundary edges (gk, a, b) of each group's union.
+
+    ``edges``: (gk, pid, a, b) oriented polygon edges, ``pid`` a polygon id;
+    ``pairs``: (gk, p, q) polygon pairs of the same group that may overlap,
+    in both orders.
+    """
+    e = cut_lineage(edges.withColumn("eid", F.monotonically_increasing_id()))
+    pairs = cut_lineage(pairs.select(GK, "p", "q").distinct())
+    involved = pairs.select(GK, F.col("p").alias("pid")).distinct()
+    plain = e.join(involved, [GK, "pid"], "left_anti").select(GK, "a", "b")
+    hot = e.join(involved, [GK, "pid"], "left_semi")
+    length = hot.agg(F.avg(F.hypot(F.col("b.x") - F.col("a.x"), F.col("b.y") - F.col("a.y")))).first()[0] or 1.0
+    h = max(length * 4.0, 1e-9)
+    pe = hot.join(pairs.withColumnRenamed("p", "pid"), [GK, "pid"])
+    splits = _meeting_points(pe, hot, h).groupBy("eid").agg(F.collect_set("pt").alias("pts"))
+    cut = hot.join(splits, "eid", "left")
+    lx, ly = F.col("b.x") - F.col("a.x"), F.col("b.y") - F.col("a.y")
+    seq = F.array_sort(F.transform(
+        F.concat(F.coalesce("pts", F.array().cast("array<struct<x:double,y:double>>")), F.array("b")),
+        lambda p: F.struct(((p["x"] - F.col("a.x")) * lx + (p["y"] - F.col("a.y")) * ly).alias("k"), p.alias("pt")),
+    ))
+    chain = cut.select(GK, "pid", F.concat(F.array("a"), F.transform(seq, lambda s: s["pt"])).alias("v"))
+    pieces = cut_lineage(chain.select(GK, "pid", F.expr(
+        "inline(transform(sequence(0, size(v) - 2), i -> named_struct('a', v[i], 'b', v[i + 1])))"
+    )).filter((F.col("a.x") != F.col("b.x")) | (F.col("a.y") != F.col("b.y"))))
+    # Pieces coinciding with a partner's piece lie on its boundary, not inside.
+    seg = pieces.select(GK, "pid", "a", "b", F.least("a", "b").alias("lo"), F.greatest("a", "b").alias("hi"))
+    tests = seg.join(pairs.withColumnRenamed("p", "pid"), [GK, "pid"]).join(
+        seg.select(GK, F.col("pid").alias("q"), "lo", "hi").withColumn("_on", F.lit(True)), [GK, "q", "lo", "hi"], "left"
+    ).filter(F.col("_on").isNull()).select(
+        GK, "pid", "q", "a", "b",
+        ((F.col("a.x") + F.col("b.x")) / 2).alias("mx"), ((F.col("a.y") + F.col("b.y")) / 2).alias("my"),
+    )
+    band_h = h * 2
+    qedges = hot.select(GK, F.col("pid").alias("q"), F.col("a").alias("c"), F.col("b").alias("d"))
+    banded = qedges.select("*", F.explode(F.sequence(F.floor(F.least("c.y", "d.y") / band_h),
+                                                     F.floor(F.greatest("c.y", "d.y") / band_h))).alias("band"))
+    hits = tests.withColumn("band", F.floor(F.col("my") / band_h)).join(banded, [GK, "q", "band"]).filter(
+        ((F.col("c.y") > F.col("my")) != (F.col("d.y") > F.col("my")))
+        & (F.col("c.x") + (F.col("my") - F.col("c.y")) * (F.col("d.x") - F.col("c.x")) / (F.col("d.y") - F.col("c.y"))
+           > F.col("mx"))
+    ).groupBy(GK, "pid", "q", "a", "b").count().filter(F.col("count") % 2 == 1)
+    covered = hits.select(GK, "pid", "a", "b").distinct()
+    kept = pieces.join(covered, [GK, "pid", "a", "b"], "left_anti").select(GK, "a", "b")
+    return cancel_shared_edges(plain.unionByName(kept))

@@ -171,3 +171,20 @@ def test_intersection_area(spark):
     got = {r["pair"]: r["area"] for r in intersection_area(ea, eb).collect()}
     for name, (_, _, want) in PAIRS.items():
         assert got.get(name, 0.0) == pytest.approx(want, abs=1e-9), name
+
+
+OVERLAPPING = {
+    "t_junction": ([box(0, 0, 1, 2), u(1, 0), u(1, 1)], (4, 8, 1, 0)),
+    "overlap": ([box(0, 0, 2, 2), box(1, 1, 3, 3)], (7, 12, 1, 0)),
+    "containment": ([box(0, 0, 3, 3), u(1, 1)], (9, 12, 1, 0)),
+    "cross": ([box(0, 1, 3, 2), box(1, 0, 2, 3)], (5, 12, 1, 0)),
+    "ring_of_overlaps": ([box(0, 0, 3, 1), box(2, 0, 3, 3), box(0, 2, 3, 3), box(0, 0, 1, 3)], (8, 16, 1, 1)),
+}
+
+
+def test_unary_union_handles_overlaps(spark):
+    cases = {**CASES, **OVERLAPPING}
+    res = {r["case"]: r for r in dissolve(_frame(spark, cases), ["case"], method="unary").collect()}
+    for name, (_, expected) in cases.items():
+        r = res[name]
+        assert (r["area"], r["perimeter"], r["parts"], r["holes"]) == tuple(map(float, expected[:2])) + expected[2:], name
