@@ -188,3 +188,24 @@ def test_unary_union_handles_overlaps(spark):
     for name, (_, expected) in cases.items():
         r = res[name]
         assert (r["area"], r["perimeter"], r["parts"], r["holes"]) == tuple(map(float, expected[:2])) + expected[2:], name
+
+
+def test_unary_union_matches_jts_on_random_rectangles(spark):
+    import random
+
+    rnd = random.Random(20230101)
+    groups = {}
+    for g in range(4):
+        polys = []
+        for _ in range(12):
+            x, y = rnd.randint(0, 12), rnd.randint(0, 12)
+            polys.append(box(x, y, x + rnd.randint(1, 5), y + rnd.randint(1, 5)))
+        groups[f"g{g}"] = (polys, None)
+    res = {r["case"]: r for r in dissolve(_frame(spark, groups), ["case"], method="unary").collect()}
+    for name, (polys, _) in groups.items():
+        geoms = [[[[{"x": float(x), "y": float(y)} for x, y in r] for r in p]] for p in polys]
+        area, length, parts, holes, xmin, ymax = _jts_measures(_jts_union(spark, geoms))
+        r = res[name]
+        assert r["area"] == pytest.approx(area, rel=1e-9), name
+        assert r["perimeter"] == pytest.approx(length, rel=1e-9), name
+        assert (r["parts"], r["holes"]) == (parts, holes), name
