@@ -32,8 +32,8 @@ GK = "gk"
 
 
 def _numbered(edges: DataFrame) -> DataFrame:
-    """Edges with a compact unique id; the checkpoint makes the ids stable."""
-    return cut_lineage(cut_lineage(edges).withColumn("id", F.monotonically_increasing_id()))
+    """Edges with a compact unique id, written once so every later step sees the same ids."""
+    return cut_lineage(edges.withColumn("id", F.monotonically_increasing_id()))
 
 
 def _systems(edges: DataFrame) -> DataFrame:
@@ -90,23 +90,39 @@ def _double(t: DataFrame, step: int) -> DataFrame:
     )
 
 
-def trace(edges: DataFrame, doublings_per_checkpoint: int = 2) -> DataFrame:
-    """Label walks: (gk, p, id, a, b, m, off, len, rank), checkpointed.
+def trace(edges: DataFrame, doublings_per_checkpoint: int = 2, local_linking: bool = True) -> DataFrame:
+    """Label walks: (gk, p, id, a, b, m, off, len, rank), written once.
 
     ``m`` is the walk's least (start x, start y, edge id), ``rank`` numbers
-    the edges of a walk from 0 at ``m``.  Rows of the doubling table are a few
-    numbers, so each round shuffles little; ``doublings_per_checkpoint`` doublings run between
-    checkpoints.
+    the edges of a walk from 0 at ``m``.  With ``local_linking`` edges are
+    first linked into fragments inside spatial tiles (see :mod:`.fragments`)
+    and doubling runs over fragments; otherwise over edges, with
+    ``doublings_per_checkpoint`` doublings between lineage cuts.
     """
-    both = cut_lineage(_systems(_numbered(edges)))
+    both = _systems(_numbered(edges))
+    succ = cut_lineage(_successors(both))
+    if local_linking:
+        from .fragments import fragment_labels
+
+        ext = succ.agg(F.count(F.lit(1)).alias("n"), F.min("start.x").alias("x0"), F.max("start.x").alias("x1"),
+                       F.min("start.y").alias("y0"), F.max("start.y").alias("y1")).first()
+        n = ext["n"] or 1
+        extent = max((ext["x1"] or 0) - (ext["x0"] or 0), (ext["y1"] or 0) - (ext["y0"] or 0), 1e-9)
+        tiles = max(1.0, n / 2000.0)
+        tile = max(extent / math.sqrt(tiles), 1e-9)
+        parts = max(succ.sparkSession.sparkContext.defaultParallelism, int(n // 50000) + 1)
+        labels = fragment_labels(succ, tile, parts)
+        labelled = both.join(labels, "id")
+        sizes = labelled.groupBy("m").agg(F.count(F.lit(1)).alias("len"))
+        out = labelled.join(sizes, "m").withColumn("off", F.pmod("raw_off", "len"))
+        out = out.withColumn("rank", (F.col("len") - F.col("off")) % F.col("len"))
+        return cut_lineage(out.select(GK, "p", "id", "a", "b", "m", "off", "len", "rank"))
     bound = both.groupBy(GK, "p").count().agg(F.max("count")).first()[0] or 1
     rounds = max(0, math.ceil(math.log2(bound)))
     # The label is the walk's least (start vertex, id): rings then start at
     # their smallest vertex whatever the partitioning that numbered the edges.
     label = F.struct(F.col("start.x").alias("x"), F.col("start.y").alias("y"), F.col("id").alias("id"))
-    t = cut_lineage(
-        _successors(both).select("id", "nxt", label.alias("m"), F.lit(0).cast("bigint").alias("off"))
-    )
+    t = cut_lineage(succ.select("id", "nxt", label.alias("m"), F.lit(0).cast("bigint").alias("off")))
     # After a doubling that changes no label every window already covers its
     # walk (while a walk is longer than the window, the edge 2^k before its
     # least edge still gains it), so the loop stops early.
