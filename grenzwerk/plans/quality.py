@@ -112,3 +112,16 @@ REGISTER_QUALITY_REPORT_SQL = "\nUNION ALL".join(
     [_quality_sql(t, c, cols, True) for t, cols in REGISTER_COLUMNS.items() for c in cols]
     + [_quality_sql("boundaries", c, BOUNDARY_COLUMNS, False) for c in BOUNDARY_COLUMNS]
 )
+
+
+def cast_to_inferred(df: DataFrame, tokens=NA_TOKENS) -> DataFrame:
+    """Opt-in type inference: missing tokens become null and every text column
+    is cast to the type :func:`infer_types` reports (one aggregation pass,
+    whose one-row result is the only thing read on the Spark driver)."""
+    types = {r["column_name"]: r["inferred_type"] for r in infer_types("t", df, tokens).collect()}
+    out = []
+    for f in df.schema.fields:
+        c = na_to_null(F.col(f.name), tokens) if f.dataType.simpleString() == "string" else F.col(f.name)
+        t = types.get(f.name)
+        out.append((c.cast(t) if t in ("bigint", "double") else c).alias(f.name))
+    return df.select(*out)
