@@ -1,7 +1,7 @@
-"""SQL text shared by the reference queries that test the jobs in DuckDB.
+"""SQL text shared by the SQL statements of expected results that test the jobs in DuckDB.
 
-The reference queries restate each job's result independently of the Spark
-code; these helpers spell out the two cleaning rules once.
+Those statements restate each job's result independently of the Spark code;
+these helpers spell out the cleaning rules once.
 """
 
 from __future__ import annotations

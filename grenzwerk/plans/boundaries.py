@@ -157,7 +157,7 @@ def boundary_measures(boundaries: DataFrame) -> DataFrame:
     return per_row.dropDuplicates(["record_no"])
 
 
-# Reference results in SQL (DuckDB dialect) over the raw tables, used by the tests.
+# Expected results stated in SQL (DuckDB dialect) over the raw tables, used by the tests.
 
 _FEATURES = f"""features AS (
   SELECT record_no, {sql.strip('g_id')} AS municipality_code, g_name AS municipality, g_id, g_name, geometry

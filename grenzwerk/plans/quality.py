@@ -72,7 +72,7 @@ def quality_report(table: str, df: DataFrame, tokens=NA_TOKENS, skip=("geometry"
     return long
 
 
-# Reference results in SQL (DuckDB dialect) over the raw tables, used by the tests.
+# Expected results stated in SQL (DuckDB dialect) over the raw tables, used by the tests.
 
 REGISTER_COLUMNS = {
     "municipality_list": ["municipality_code", "municipality_name", "postal_code"],

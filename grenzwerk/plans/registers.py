@@ -97,7 +97,7 @@ def district_postal_bridge(localities: DataFrame, districts: DataFrame) -> DataF
     return joined.select("state", "political_district_code", "political_district", "postal_code")
 
 
-# Reference results in SQL (DuckDB dialect) over the raw tables, used by the tests.
+# Expected results stated in SQL (DuckDB dialect) over the raw tables, used by the tests.
 
 POSTAL_DIRECTORY_SQL = f"""
 SELECT 'AT' AS country, {sql.strip(sql.na('plz'))} AS postal_code, {sql.recode_substrings(sql.na('bundesland'))} AS state,
