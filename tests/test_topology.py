@@ -127,3 +127,37 @@ def test_approximate_counts_stay_close(spark, data_dir):
     assert set(approx) == set(exact)
     for k, v in exact.items():
         assert abs(approx[k] - v) <= (1 if v < 20 else 0.05 * v), k
+
+
+def test_state_summary_and_first_state(spark, data_dir):
+    folder = os.path.join(data_dir, "odd")
+    enriched = q.enriched_boundaries(spark, folder).collect()
+    directory = q.postal_directory(spark, folder).collect()
+    carried = {r["postal_code"] for r in enriched if r["postal_code"] is not None}
+    want = {}
+    for s in {r["state"] for r in enriched if r["state"] is not None}:
+        rows = [r for r in enriched if r["state"] == s]
+        unmatched = {d["postal_code"] for d in directory
+                     if d["state"] == s and d["postal_code"] is not None and d["postal_code"] not in carried}
+        want[s] = (len({r["municipality_code"] for r in rows if r["municipality_code"] is not None}),
+                   len({r["postal_code"] for r in rows if r["postal_code"] is not None}),
+                   sum(1 for r in rows if r["geometry"] is not None), len(unmatched))
+    got = {r["state"]: r for r in q.state_summary(spark, folder).collect()}
+    layer = {r["state"]: r["area"] for r in q.state_layer(spark, folder).collect()}
+    assert set(got) == set(want)
+    for s, (m, p, f, u) in want.items():
+        r = got[s]
+        assert (r["municipalities"], r["postal_codes"], r["features"], r["unmatched_postal_codes"]) == (m, p, f, u)
+        assert r["area"] == pytest.approx(layer[s], rel=1e-9)
+    # First known state per name: order by postal code (nulls last), then state.
+    first = {}
+    for r in enriched:
+        if r["municipality"] is None or r["state"] is None:
+            continue
+        key = (r["postal_code"] is None, r["postal_code"] or "", r["state"])
+        if r["municipality"] not in first or key < first[r["municipality"]][0]:
+            first[r["municipality"]] = (key, r["state"])
+    names = {r["municipality"]: r["state"] for r in q.municipality_layer_by_name(spark, folder).collect()}
+    assert set(names) == {r["municipality"] for r in enriched if r["municipality"] is not None}
+    for n, s in names.items():
+        assert s == (first[n][1] if n in first else None), n
