@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -59,4 +59,4 @@ def first_by_order(value: str, order_cols: Sequence[str]):
     return F.min(F.when(F.col(value).isNotNull(), key))["__v"]
 
 
-__all__ = ["left_join_null_safe", "rows_with_repeated_key", "sort_nulls_last", "first_by_order", "Window"]
+__all__ = ["left_join_null_safe", "rows_with_repeated_key", "sort_nulls_last", "first_by_order"]

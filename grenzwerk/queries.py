@@ -9,7 +9,6 @@ Sorting happens only here, at the output, where a job promises an order.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from .operators.relational import sort_nulls_last
 from .plans import boundaries as B
@@ -289,7 +288,6 @@ def export_layers(spark: SparkSession, folder: str) -> DataFrame:
     from .plans.build import export_layers as export
 
     return export(_enriched(spark, folder), _out(spark, folder, "export"))
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("DataFrame", "SparkSession", "F", "annotations", "read_table", "sort_nulls_last")]
 
 
 # --- polygon intersection --------------------------------------------------
@@ -308,4 +306,6 @@ def boundary_edition_changes(spark: SparkSession, folder: str) -> DataFrame:
     return changes(_t(spark, folder, BOUNDARIES))
 
 
-__all__ = __all__ + ["coverage_overlaps", "boundary_edition_changes", "boundary_layers_build", "export_layers"]
+# Every named job defined in this module.
+__all__ = sorted(n for n, v in list(globals().items())
+                 if callable(v) and getattr(v, "__module__", "") == __name__ and not n.startswith("_"))
