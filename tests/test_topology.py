@@ -161,3 +161,33 @@ def test_state_summary_and_first_state(spark, data_dir):
     assert set(names) == {r["municipality"] for r in enriched if r["municipality"] is not None}
     for n, s in names.items():
         assert s == (first[n][1] if n in first else None), n
+
+
+def test_state_adjacency_and_district_layer(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    enriched = [r for r in q.enriched_boundaries(spark, folder).collect() if r["state"] is not None and r["geometry"] is not None]
+    rows = [{"g_id": r["state"], "geometry": r["geometry"]} for r in enriched]
+    segs = _own_boundary_segments(rows)
+    owners = defaultdict(set)
+    for g, ss in segs.items():
+        for s in ss:
+            owners[s].add(g)
+    want = defaultdict(float)
+    for s, gs in owners.items():
+        gs = sorted(gs)
+        for i in range(len(gs)):
+            for j in range(i + 1, len(gs)):
+                want[(gs[i], gs[j])] += math.dist(*s)
+    got = {(r["state_a"], r["state_b"]): r["shared_length"] for r in q.state_adjacency(spark, folder).collect()}
+    assert set(got) == set(want)
+    for k, v in want.items():
+        assert got[k] == pytest.approx(v, rel=1e-9)
+    groups = defaultdict(list)
+    for r in _current(spark, folder):
+        groups[r["g_id"][:3]].append(r["geometry"])
+    layer = {r["political_district_code"]: r for r in q.district_layer(spark, folder).collect()}
+    assert set(layer) == set(groups)
+    for code, geoms in groups.items():
+        area, length, parts, holes, _, _ = _jts_measures(_jts_union(spark, geoms))
+        r = layer[code]
+        assert r["area"] == pytest.approx(area, rel=1e-9) and (r["parts"], r["holes"]) == (parts, holes), code
