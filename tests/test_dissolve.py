@@ -209,3 +209,24 @@ def test_unary_union_matches_jts_on_random_rectangles(spark):
         assert r["area"] == pytest.approx(area, rel=1e-9), name
         assert r["perimeter"] == pytest.approx(length, rel=1e-9), name
         assert (r["parts"], r["holes"]) == (parts, holes), name
+
+
+@pytest.mark.parametrize("job,key", [("postal_layer", "postal_code"), ("state_layer_keep_nulls", "state")])
+def test_other_layers_match_jts(spark, data_dir, job, key):
+    path = os.path.join(data_dir, "odd")
+    enriched = q._enriched(spark, path)
+    rows = enriched.filter(F.col("geometry").isNotNull()).select(key, "geometry").collect()
+    groups = {}
+    for r in rows:
+        if r[key] is None and job == "postal_layer":
+            continue
+        groups.setdefault(r[key], []).append(r["geometry"])
+    layer = {r[key]: r for r in getattr(q, job)(spark, path).collect()}
+    for k, geoms in groups.items():
+        area, length, parts, holes, _, _ = _jts_measures(_jts_union(spark, geoms))
+        r = layer[k]
+        assert r["area"] == pytest.approx(area, rel=1e-9), k
+        assert r["perimeter"] == pytest.approx(length, rel=1e-9), k
+        assert (r["parts"], r["holes"]) == (parts, holes), k
+    if job == "state_layer_keep_nulls":
+        assert None in layer
