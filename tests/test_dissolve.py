@@ -230,3 +230,25 @@ def test_other_layers_match_jts(spark, data_dir, job, key):
         assert (r["parts"], r["holes"]) == (parts, holes), k
     if job == "state_layer_keep_nulls":
         assert None in layer
+
+
+def test_municipality_layer_matches_jts(spark, data_dir):
+    path = os.path.join(data_dir, "odd")
+    rows = q._enriched(spark, path).filter(
+        F.col("state").isNotNull() & F.col("municipality").isNotNull()
+    ).select("state", "municipality", "geometry").collect()
+    groups = {}
+    for r in rows:
+        groups.setdefault((r["state"], r["municipality"]), [])
+        if r["geometry"] is not None:
+            groups[(r["state"], r["municipality"])].append(r["geometry"])
+    layer = {(r["state"], r["municipality"]): r for r in q.municipality_layer(spark, path).collect()}
+    assert set(layer) == set(groups)
+    for k, geoms in groups.items():
+        if not geoms:
+            assert layer[k]["geometry"] == [] and layer[k]["area"] == 0.0 and layer[k]["xmin"] is None
+            continue
+        area, length, parts, holes, _, _ = _jts_measures(_jts_union(spark, geoms))
+        r = layer[k]
+        assert r["area"] == pytest.approx(area, rel=1e-9), k
+        assert (r["parts"], r["holes"]) == (parts, holes), k
