@@ -232,17 +232,20 @@ def test_other_layers_match_jts(spark, data_dir, job, key):
         assert None in layer
 
 
-def test_municipality_layer_matches_jts(spark, data_dir):
+@pytest.mark.parametrize("job", ["municipality_layer", "municipality_layer_keep_nulls"])
+def test_municipality_layer_matches_jts(spark, data_dir, job):
     path = os.path.join(data_dir, "odd")
-    rows = q._enriched(spark, path).filter(
-        F.col("state").isNotNull() & F.col("municipality").isNotNull()
-    ).select("state", "municipality", "geometry").collect()
+    keep = job.endswith("keep_nulls")
+    enriched = q._enriched(spark, path)
+    if not keep:
+        enriched = enriched.filter(F.col("state").isNotNull() & F.col("municipality").isNotNull())
+    rows = enriched.select("state", "municipality", "geometry").collect()
     groups = {}
     for r in rows:
         groups.setdefault((r["state"], r["municipality"]), [])
         if r["geometry"] is not None:
             groups[(r["state"], r["municipality"])].append(r["geometry"])
-    layer = {(r["state"], r["municipality"]): r for r in q.municipality_layer(spark, path).collect()}
+    layer = {(r["state"], r["municipality"]): r for r in getattr(q, job)(spark, path).collect()}
     assert set(layer) == set(groups)
     for k, geoms in groups.items():
         if not geoms:
