@@ -255,3 +255,22 @@ def test_municipality_layer_matches_jts(spark, data_dir, job):
         r = layer[k]
         assert r["area"] == pytest.approx(area, rel=1e-9), k
         assert (r["parts"], r["holes"]) == (parts, holes), k
+
+
+def test_municipality_layer_by_name_matches_jts(spark, data_dir):
+    path = os.path.join(data_dir, "sf0.01")
+    rows = q._enriched(spark, path).filter(F.col("municipality").isNotNull()).select("municipality", "geometry").collect()
+    groups = {}
+    for r in rows:
+        groups.setdefault(r["municipality"], [])
+        if r["geometry"] is not None:
+            groups[r["municipality"]].append(r["geometry"])
+    layer = {r["municipality"]: r for r in q.municipality_layer_by_name(spark, path).collect()}
+    assert set(layer) == set(groups)
+    for k, geoms in groups.items():
+        if not geoms:
+            assert layer[k]["area"] == 0.0
+            continue
+        area, _, parts, holes, _, _ = _jts_measures(_jts_union(spark, geoms))
+        assert layer[k]["area"] == pytest.approx(area, rel=1e-9), k
+        assert (layer[k]["parts"], layer[k]["holes"]) == (parts, holes), k
