@@ -31,6 +31,11 @@ def _small_star(e: DataFrame) -> DataFrame:
     return spokes.unionByName(centre).distinct()
 
 
+def _state(e: DataFrame) -> tuple:
+    """Number of edges and the sum of their hashes: equal for equal sets of edges."""
+    return tuple(e.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 64) -> DataFrame:
     """(id, label) for every node; ``edges`` has columns (src, dst) of node ids.
 
@@ -40,11 +45,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
         edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).filter(F.col("u") != F.col("v"))
         .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
     )
+    seen = _state(e)
     for _ in range(max_iterations):
         nxt = cut_lineage(_small_star(_large_star(e)))
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
-        e = nxt
-        if changed == 0:
+        before, seen, e = seen, _state(nxt), nxt
+        if seen == before:
             break
     else:
         raise RuntimeError("connected components did not converge")
