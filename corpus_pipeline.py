@@ -39,8 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of all documents, packed into sequences of 1024."""
-    return packing.pack(packing.token_pieces(docs))
+    """Where each piece of each document lies in sequences of 1024 tokens; ids follow from the text."""
+    return packing.pack(packing.token_pieces(docs, with_ids=False))
 
 
 STAGES = [
