@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
+
 
 def word_count(text: Column) -> Column:
     """Number of runs of characters other than ASCII white space; 0 for null.
@@ -69,7 +71,8 @@ def mixing_plan(
     size = word_count(F.col(text))
     sizes = docs.groupBy(F.col(source).alias("source")).agg(F.sum(size).alias("source_size"))
     plan = source_targets(cyclic_weights(sizes, weights), share, most)
-    totals = plan.select(F.struct("source", "source_size", "target").alias("mix_source"))
+    # Stored, so that Spark knows its size and need not shuffle documents for a short table.
+    totals = cut_lineage(plan.select(F.struct("source", "source_size", "target").alias("mix_source")))
     rate = F.coalesce(F.try_divide(F.col("mix_source.target"), F.col("mix_source.source_size")), F.lit(0.0))
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col(key), F.col(text)), F.lit(1 << 40)) / float(1 << 40)
     copies = F.floor(rate) + F.when(draw < rate - F.floor(rate), 1).otherwise(0)
