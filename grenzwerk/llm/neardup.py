@@ -202,7 +202,8 @@ def near_duplicate_groups(
         .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)))
         .select(F.col("least").alias(key), "cls", "hood", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
     )
-    texts = docs.select(key, F.col(text).cast("string").alias("text"))
+    # Joined in the same way at every size: what is joined grows with the texts, so it must not be broadcast.
+    texts = docs.select(key, F.col(text).cast("string").alias("text")).hint("merge")
     link = (
         part.join(texts, part[key].eqNullSafe(texts[key])).select("hood", "i", "j", "cls", "text")
         .groupBy("hood", "i", "j").applyInArrow(_linker(width, percent), "src long, dst long")
