@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import ship_package
+from ..session import cut_lineage, ship_package
 from .wordarrays import blocks
 
 UNKNOWN = "und"
@@ -137,7 +137,8 @@ def fit_language_model(labelled: DataFrame, text: str = "text", label: str = "la
     every run.  Rows without text or label are ignored; None if there are no others.
     """
     usable = labelled.filter(F.col(text).isNotNull() & F.col(label).isNotNull())
-    counts = usable.groupBy(F.col(label).alias("name")).agg(F.count("*").alias("n"))
+    # Stored, so that Spark knows its size and need not shuffle texts for a short table.
+    counts = cut_lineage(usable.groupBy(F.col(label).alias("name")).agg(F.count("*").alias("n")))
     draw = F.pmod(F.xxhash64(key, text), F.lit(1 << 30)) / float(1 << 30)
     length = F.greatest(F.char_length(text) - TRAIN_BYTES, F.lit(1))
     at = [F.pmod(F.xxhash64(F.lit(k), key, text), length) + 1 for k in range(4)]

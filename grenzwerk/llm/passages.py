@@ -34,15 +34,16 @@ def _gear(data: np.ndarray) -> np.ndarray:
 
 
 def text_chunks(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """Every chunk of every text: (key, text_hash, digest, start, stop, word_from, word_to, reach_from, reach_to).
+    """Every chunk of every text: (key, text_hash, digest, start, size, word, n_words, before, after).
 
-    ``start`` and ``stop`` count code points, and a chunk reaches up to the next
-    one's start.  ``reach_from`` and ``reach_to`` are where the chunks beside it
-    begin and end, in words: a repeated passage that holds this chunk but
-    neither neighbour as a whole lies between them.
+    ``start`` and ``size`` count code points, and a chunk reaches up to the next
+    one's start.  ``word`` is its first word's number.  ``before`` and ``after``
+    are the words of the chunks beside it: a repeated passage that holds this
+    chunk but neither neighbour as a whole has fewer than these more.  Numbers
+    are small, as rows are many and get shuffled.
     """
     ship_package(docs.sparkSession)
-    names = ["text_hash", "digest", "start", "stop", "word_from", "word_to", "reach_from", "reach_to"]
+    names = ["text_hash", "digest", "start", "size", "word", "n_words", "before", "after"]
 
     def cut(batches):
         for batch in batches:
@@ -62,16 +63,17 @@ def text_chunks(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Dat
                 same_next = np.append(row[1:] == row[:-1], False)
                 same_last = np.append(False, row[1:] == row[:-1])
                 stop = np.where(same_next, np.append(begin[1:], 0), chars[offsets[row + 1]] - chars[offsets[row]])
-                at, to = a - row_first[a], b + 1 - row_first[a]
+                count = b + 1 - a
                 take = pa.array(first + row)
-                small = [begin, stop, at, to, np.where(same_last, np.append(0, at[:-1]), at), np.where(same_next, np.append(to[1:], 0), to)]
+                beside = np.where(same_last, np.append(0, count[:-1]), 0), np.where(same_next, np.append(count[1:], 0), 0)
+                small = [begin, stop - begin, a - row_first[a], count, *beside]
                 columns = [batch.column(0).take(take), batch.column(1).take(take), pa.array(span_hashes(prefix_sums(data), starts[a], ends[b]).view(np.int64))]
                 out = pa.RecordBatch.from_arrays(columns + [pa.array(x.astype(np.int32)) for x in small], [key, *names])
                 yield from (out.slice(i, 50_000) for i in range(0, len(a), 50_000))
 
     kind = dict(docs.dtypes)[key]
-    schema = f"`{key}` {kind}, text_hash long, digest long, " + ", ".join(f"{n} int" for n in names[2:])
-    return docs.select(key, F.xxhash64(text).alias("text_hash"), F.col(text).cast("string")).mapInArrow(cut, schema)
+    schema = f"`{key}` {kind}, text_hash int, digest long, " + ", ".join(f"{n} int" for n in names[2:])
+    return docs.select(key, F.hash(text).alias("text_hash"), F.col(text).cast("string")).mapInArrow(cut, schema)
 
 
 def repeated_passages(
@@ -81,7 +83,7 @@ def repeated_passages(
 
     Returns (key, text_hash, start, stop, n_words, first_key): code points from
     ``start`` up to ``stop`` repeat, and ``first_key`` is the least document that
-    holds part of them.  Chunks end inside a passage, so the ``n_words`` that
+    holds the longest chunk of them.  Chunks end inside a passage, so the ``n_words`` that
     are certain are fewer than it has.  A passage is reported if at least
     ``sure_words`` are certain and, up to the far ends of the chunks beside
     them, it may have ``min_words``.
@@ -96,17 +98,18 @@ def repeated_passages(
         .filter("first_key < last_key").drop("last_key")
     )
     again = chunks.join(first, "digest").filter(F.col(key) > F.col("first_key"))
-    order = Window.partitionBy(key, "text_hash").orderBy("word_from")
-    before = F.max("word_to").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    apart = F.when(F.col("word_from") <= before, 0).otherwise(1)
+    end = F.col("word") + F.col("n_words")
+    order = Window.partitionBy(key, "text_hash").orderBy("word")
+    before = F.max(end).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.when(F.col("word") <= before, 0).otherwise(1)
     return (
         again.withColumn("apart", apart).withColumn("passage", F.sum("apart").over(order.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy(key, "text_hash", "passage")
         .agg(
-            F.min("start").alias("start"), F.max("stop").alias("stop"),
-            (F.max("word_to") - F.min("word_from")).alias("n_words"),
-            (F.max("reach_to") - F.min("reach_from")).alias("reach"),
-            F.min("first_key").alias("first_key"),
+            F.min("start").alias("start"), F.max(F.col("start") + F.col("size")).alias("stop"),
+            (F.max(end) - F.min("word")).alias("n_words"),
+            (F.max(end + F.col("after")) - F.min(F.col("word") - F.col("before"))).alias("reach"),
+            F.max_by("first_key", "size").alias("first_key"),
         )
         .filter((F.col("n_words") >= sure_words) & (F.col("reach") >= min_words)).drop("passage", "reach")
     )
@@ -128,7 +131,7 @@ def drop_repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_
         lambda s, i: F.substring(F.col(text), F.when(i == 0, 0).otherwise(F.get(span, i - 1)["stop"]) + 1, s["start"] - F.when(i == 0, 0).otherwise(F.get(span, i - 1)["stop"])),
     )
     left = F.concat_ws("", pieces)
-    joined = docs.join(spans, (docs[key] == spans["span_key"]) & (F.xxhash64(docs[text]) == spans["span_hash"]), "left")
+    joined = docs.join(spans, (docs[key] == spans["span_key"]) & (F.hash(docs[text]) == spans["span_hash"]), "left")
     return (
         joined.withColumn(text, F.when(span.isNull(), F.col(text)).otherwise(left))
         .filter(span.isNull() | F.col(text).rlike(r"[^ \t\n\x0B\f\r]")).select(*docs.columns)
