@@ -23,26 +23,20 @@ from ..functions.links import workbook_link
 from ..operators.relational import left_join_null_safe
 from ..plans.boundaries import ENRICHED_COLUMNS, enrich, layer_features
 from ..plans.registers import district_register, locality_postal_codes
+from ..session import cut_lineage
 from ..sinks import tables as S
 
 LINK_COLUMNS = ["url", "page_id", "fetched_at", "link"]
 
 
-def _batch_of(version_path: str | None) -> int:
-    """Batch id recorded in a version folder name (-1 when there is none)."""
-    if not version_path:
-        return -1
-    tag = [p for p in version_path.rsplit("/", 1)[-1].split("-") if p.startswith("b")]
-    return int(tag[0][1:]) if tag else -1
-
-
 def latest_links_stream(pages: DataFrame, root: str, name: str, checkpoint: str, *, available_now: bool = True,
                         trigger_seconds: int = 60) -> StreamingQuery:
     """Start the stream that upserts, per url, the link of its newest snapshot.
 
     ``pages`` is a streaming DataFrame of portal pages.  A late snapshot never
-    replaces a newer one because the state keeps the greatest
-    (fetched_at, page_id) per url.
+    replaces a newer one: both the state and the merge into the table keep the
+    greatest (fetched_at, page_id) per url, so a batch that runs again, or a new
+    checkpoint beside an existing table, changes nothing that is newer.
     """
     links = pages.select("url", "page_id", "fetched_at", workbook_link(F.col("html")).alias("link"))
     newest = links.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id", "link")).alias("best")).select(
@@ -52,16 +46,12 @@ def latest_links_stream(pages: DataFrame, root: str, name: str, checkpoint: str,
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        # Stored first, so that the stateful step behind it runs once.
+        batch = cut_lineage(batch.select(*LINK_COLUMNS))
         current_path = S.latest_version(spark, root, name)
-        if _batch_of(current_path) >= batch_id:
-            return
-        if current_path is None:
-            merged = batch.select(*LINK_COLUMNS)
-        else:
-            current = spark.read.parquet(current_path)
-            merged = current.join(batch.select("url"), "url", "left_anti").select(*LINK_COLUMNS).unionByName(
-                batch.select(*LINK_COLUMNS)
-            )
+        rows = batch if current_path is None else spark.read.parquet(current_path).select(*LINK_COLUMNS).unionByName(batch)
+        newest_row = F.max(F.struct("fetched_at", "page_id", "link")).alias("best")
+        merged = rows.groupBy("url").agg(newest_row).select("url", "best.page_id", "best.fetched_at", "best.link")
         S.publish(merged, root, name, tag=f"b{batch_id}")
 
     w = newest.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint)
