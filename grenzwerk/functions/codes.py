@@ -21,7 +21,7 @@ def na_to_null(c: Column, tokens: tuple[str, ...] = NA_TOKENS) -> Column:
 
 def strip_whole_double(c: Column) -> Column:
     """Drop a trailing '.0' from a whole number read as a double ('4020.0' -> '4020')."""
-    return F.regexp_replace(c, r"^(-?[0-9]+)\.0$", "$1")
+    return F.regexp_replace(c, r"^(-?[0-9]+)\.0\z", "$1")
 
 
 def clean_code(c: Column, tokens: tuple[str, ...] = NA_TOKENS) -> Column:

@@ -75,7 +75,7 @@ def geometry_measures(geometry: str = "geometry") -> dict[str, Column]:
 def structure_counts(geometry: str = "geometry") -> dict[str, Column]:
     """Counts of the nested lists and ring defects of a geometry (nulls give 0)."""
     g = geometry
-    shells = f"filter(transform(coalesce({g}, array()), p -> p[0]), s -> s IS NOT NULL)"
+    shells = f"filter(transform(coalesce({g}, array()), p -> get(p, 0)), s -> s IS NOT NULL)"
     shell_area = ring_area2_sql("s")
     rings = f"flatten(coalesce({g}, array()))"
     return {

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from ..functions import sql
 from ..functions.codes import NA_TOKENS, na_to_null
 
-INTEGER_TEXT = r"^-?[0-9]+$"
-DECIMAL_TEXT = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
+DECIMAL_TEXT = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\z"
 
 
 def _long_form(table: str, wide: DataFrame, columns: list[str], fields: list[str]) -> DataFrame:
@@ -88,7 +88,7 @@ def _infer_sql(table: str, column: str) -> str:
     return f"""
 SELECT '{table}' AS table_name, '{column}' AS column_name,
        CASE WHEN count({v}) > 0 AND bool_and(regexp_full_match({v}, '-?[0-9]+')) THEN 'bigint'
-            WHEN count({v}) = 0 OR bool_and(regexp_full_match({v}, '{DECIMAL_TEXT[1:-1]}')) THEN 'double'
+            WHEN count({v}) = 0 OR bool_and(regexp_full_match({v}, '{DECIMAL_TEXT[1:-2]}')) THEN 'double'
             ELSE 'string' END AS inferred_type,
        count(*) - count({v}) AS nulls, count({v}) AS value_count
 FROM {table}"""

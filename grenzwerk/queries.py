@@ -101,7 +101,7 @@ def register_postal_mismatches(spark: SparkSession, folder: str) -> DataFrame:
 
 def enriched_boundaries(spark: SparkSession, folder: str) -> DataFrame:
     """Current-layer polygons with postal code, state, city and country."""
-    return sort_nulls_last(_enriched(spark, folder), ["country", "postal_code"])
+    return sort_nulls_last(_enriched(spark, folder), ["country", "postal_code", "municipality_code"])
 
 
 def unmatched_boundaries(spark: SparkSession, folder: str) -> DataFrame:
