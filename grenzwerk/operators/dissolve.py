@@ -147,7 +147,7 @@ def dissolve(df: DataFrame, by: Sequence[str], *, geometry: str = "geometry", dr
     measures = W.group_measures(stats)
     out = keys.join(measures, GK, "left")
     if with_geometry:
-        geom = W.group_geometry(traced, stats)
+        geom = W.group_geometry(traced)
         out = out.join(geom, GK, "left")
     cols = [F.col(f"{GK}.{c}").alias(c) for c in by]
     if with_geometry:

@@ -180,6 +180,31 @@ def group_measures(stats: DataFrame) -> DataFrame:
     return m.select(GK, "area", "perimeter", "parts", holes.alias("holes"), "xmin", "ymin", "xmax", "ymax")
 
 
+def split_at_touching_points(walks: DataFrame) -> DataFrame:
+    """Walks of one system cut into rings that visit no vertex twice; each has a label ``m`` of its own.
+
+    A hole that touches its shell or another hole at a point shares their walk.
+    Two visits in a row to a vertex enclose a loop.  As walks never cross
+    themselves, loops nest like brackets: an edge belongs to the loop that was
+    opened last at its depth.
+    """
+    touched = walks.groupBy("m", "a").count().filter(F.col("count") > 1).select("m").distinct()
+    visits = Window.partitionBy("m", "a").orderBy("rank")
+    walk = Window.partitionBy("m").orderBy("rank").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    level = Window.partitionBy("m", "depth").orderBy("rank").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ring = Window.partitionBy("m", "depth", "opened").orderBy("rank")
+    opens = F.lead("rank").over(visits).isNotNull()
+    closes = F.lag("rank").over(visits).isNotNull()
+    cut = (
+        walks.join(touched, "m", "left_semi")
+        .withColumn("opens", opens).withColumn("closes", closes)
+        .withColumn("depth", F.sum(F.col("opens").cast("int") - F.col("closes").cast("int")).over(walk))
+        .withColumn("opened", F.when(F.col("depth") > 0, F.last(F.when(F.col("opens"), F.col("rank")), ignorenulls=True).over(level)))
+        .withColumn("m", F.first(F.struct(F.col("a.x").alias("x"), F.col("a.y").alias("y"), "id")).over(ring))
+    )
+    return walks.join(touched, "m", "left_anti").select(*walks.columns).unionByName(cut.select(*walks.columns))
+
+
 def walk_rings(traced: DataFrame, p: int) -> DataFrame:
     """(gk, m, ring): each walk of system ``p`` as a closed vertex list from its least edge."""
     pts = traced.filter(F.col("p") == p).groupBy(GK, "m").agg(
@@ -224,10 +249,12 @@ def assign_inner(traced: DataFrame, stats: DataFrame, p: int) -> DataFrame:
     return crossings.groupBy(GK, "inner").agg(F.min_by("outer", "outer_area").alias("outer"))
 
 
-def group_geometry(traced: DataFrame, stats: DataFrame) -> DataFrame:
+def group_geometry(traced: DataFrame) -> DataFrame:
     """(gk, geometry): polygons of shell then holes, shells counter-clockwise."""
+    traced = cut_lineage(split_at_touching_points(traced.filter(F.col("p") == 0)))
+    stats = walk_stats(traced)
     rings = walk_rings(traced, 0)
-    s0 = stats.filter(F.col("p") == 0).select(GK, "m", "area")
+    s0 = stats.select(GK, "m", "area")
     shells = rings.join(s0.filter(F.col("area") > 0), [GK, "m"]).select(GK, F.col("m").alias("outer"), F.col("ring").alias("shell"))
     owner = assign_inner(traced, stats, 0)
     hole_rings = rings.join(owner.withColumnRenamed("inner", "m"), [GK, "m"]).groupBy(GK, "outer").agg(

@@ -43,6 +43,8 @@ CASES = {
     "island_in_hole": ([box(0, 0, 5, 5) + [list(reversed(box(1, 1, 4, 4)[0]))], u(2, 2)], (17, 36, 2, 1)),
     "diagonal_border": ([[[(0, 0), (4, 0), (0, 3), (0, 0)]], [[(4, 0), (4, 3), (0, 3), (4, 0)]]], (12, 14, 1, 0)),
     "open_ring": ([[[(0, 0), (1, 0), (1, 1), (0, 1)]]], (1, 4, 1, 0)),
+    "hole_chain_touching_shell": (
+        [u(x, y) for x in range(5) for y in range(5) if (x, y) not in {(0, 0), (1, 1), (2, 2), (3, 1)}], (21, 32, 1, 3)),
     "two_holes_touching": ([box(0, 0, 4, 4) + [list(reversed(u(1, 1)[0])), list(reversed(u(2, 2)[0]))]], (14, 24, 1, 2)),
 }
 
@@ -62,6 +64,8 @@ def test_geometry_cases(spark):
         r = res[name]
         assert (r["area"], r["perimeter"], r["parts"], r["holes"]) == tuple(map(float, expected[:2])) + expected[2:], name
         assert len(r["geometry"]) == expected[2]
+        assert sum(len(p) - 1 for p in r["geometry"]) == expected[3], name
+        assert _is_valid(spark, r["geometry"]), name
     empty = res["empty"]
     assert empty["geometry"] == [] and empty["area"] == 0.0 and empty["xmin"] is None
 
@@ -90,6 +94,10 @@ def _wkt(geometry):
     return "MULTIPOLYGON(" + ", ".join(polys) + ")"
 
 
+def _is_valid(spark, geometry):
+    return spark.sparkContext._jvm.org.locationtech.jts.io.WKTReader().read(_wkt(geometry)).isValid()
+
+
 def _jts_union(spark, geometries):
     jvm = spark.sparkContext._jvm
     reader = jvm.org.locationtech.jts.io.WKTReader()
@@ -121,6 +129,8 @@ def test_state_layer_matches_jts(spark, data_dir, folder):
         assert r["perimeter"] == pytest.approx(length, rel=1e-9), state
         assert (r["parts"], r["holes"]) == (parts, holes), state
         assert (r["xmin"], r["ymax"]) == (xmin, ymax)
+        assert (len(r["geometry"]), sum(len(p) - 1 for p in r["geometry"])) == (parts, holes), state
+        assert _is_valid(spark, r["geometry"]), state
         got = _jts_union(spark, [r["geometry"]])
         assert got.getArea() == pytest.approx(area, rel=1e-9)
 
