@@ -74,7 +74,7 @@ def postal_codes_per_district(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_postal_codes_per_district(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct postal codes per political district (HyperLogLog++)."""
-    return LOC.postal_codes_per_district(_bridge(spark, folder), approximate=True)
+    return LOC.approx_postal_codes_per_district(_t(spark, folder, LOCALITY_LIST), _t(spark, folder, DISTRICT_LIST))
 
 
 def bridge_state_conflicts(spark: SparkSession, folder: str) -> DataFrame:

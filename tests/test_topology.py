@@ -120,11 +120,13 @@ def test_outline_and_gaps_match_jts(spark, data_dir):
     assert gaps == sorted(envs)
 
 
-def test_approximate_counts_stay_close(spark, data_dir):
-    folder = os.path.join(data_dir, "sf0.01")
-    exact = {r["political_district_code"]: r["postal_codes"] for r in q.postal_codes_per_district(spark, folder).collect()}
-    approx = {r["political_district_code"]: r["postal_codes"] for r in q.approx_postal_codes_per_district(spark, folder).collect()}
-    assert set(approx) == set(exact)
+@pytest.mark.parametrize("part", ["sf0.01", "odd"])
+def test_approximate_counts_stay_close(spark, data_dir, part):
+    folder = os.path.join(data_dir, part)
+    exact_rows, approx_rows = q.postal_codes_per_district(spark, folder).collect(), q.approx_postal_codes_per_district(spark, folder).collect()
+    assert {tuple(r[:3]) for r in approx_rows} == {tuple(r[:3]) for r in exact_rows}
+    exact, approx = ({r["political_district_code"]: r["postal_codes"] for r in rows} for rows in (exact_rows, approx_rows))
+    assert len(approx_rows) == len(exact_rows) == len(exact)
     for k, v in exact.items():
         assert abs(approx[k] - v) <= (1 if v < 20 else 0.05 * v), k
 
