@@ -31,26 +31,27 @@ def _small_star(e: DataFrame) -> DataFrame:
     return spokes.unionByName(centre).distinct()
 
 
-def _state(e: DataFrame) -> tuple:
-    """Number of edges and the sum of their hashes: equal for equal sets of edges."""
-    return tuple(e.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+def _is_done(e: DataFrame) -> bool:
+    """Whether the edges (u, v) form stars: each u has one v, and no v is also a u."""
+    ends = e.select(F.col("u").alias("id"), F.lit(1).alias("out"), F.lit(0).alias("into")).unionByName(
+        e.select(F.col("v").alias("id"), F.lit(0).alias("out"), F.lit(1).alias("into"))
+    )
+    return ends.groupBy("id").agg(F.sum("out").alias("out"), F.max("into").alias("into")).filter("out > 1 or out * into > 0").isEmpty()
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 64) -> DataFrame:
     """(id, label) for every node; ``edges`` has columns (src, dst) of node ids.
 
-    Iterates until an iteration leaves the edge set unchanged.
+    Iterates until every component is a star around its least node.
     """
     e = cut_lineage(
         edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).filter(F.col("u") != F.col("v"))
         .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
     )
-    seen = _state(e)
     for _ in range(max_iterations):
-        nxt = cut_lineage(_small_star(_large_star(e)))
-        before, seen, e = seen, _state(nxt), nxt
-        if seen == before:
+        if _is_done(e):
             break
+        e = cut_lineage(_small_star(_large_star(e)))
     else:
         raise RuntimeError("connected components did not converge")
     sym = e.select("u", "v").unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
