@@ -104,11 +104,31 @@ def signatures(docs: DataFrame, width: int, text: str = "text", key: str = "doc_
     )
 
 
+def _near_pairs(table: pa.Table) -> pa.Table:
+    """Links among the texts of one comparison whose sketches are near; returns a spanning forest."""
+    names, first = np.unique(table.column("cls").to_numpy(), return_index=True)
+    sketch = np.array(table.column("sketch").take(pa.array(first)).to_pylist(), np.int64).reshape(-1, SKETCH_WORDS)
+    open_ = np.arange(len(names))
+    src, dst = [], []
+    while len(open_):
+        edge, open_ = [open_[0]], open_[1:]
+        while edge and len(open_):
+            i = edge.pop()
+            near = np.bitwise_count(sketch[open_] ^ sketch[i]).sum(axis=1) <= SKETCH_LIMIT
+            src += [names[i]] * int(near.sum())
+            dst += names[open_[near]].tolist()
+            edge += open_[near].tolist()
+            open_ = open_[~near]
+    return pa.table({"src": pa.array(src, pa.int64()), "dst": pa.array(dst, pa.int64())})
+
+
 def _candidates(signed: DataFrame) -> DataFrame:
-    """Pairs of classes (src, dst): a member of a bucket and the bucket's leader, if their sketches are near.
+    """Pairs of classes (src, dst) that share a bucket and have near sketches, enough to connect all such pairs.
 
-    Each bucket orders its members in its own way, so a pair that shares many
-    buckets is tied together by many different leaders.
+    Members are compared with their bucket's leader first.  Each bucket orders
+    its members in its own way, so a pair that shares many buckets is tied
+    together by many different leaders.  Members that are unlike the leader may
+    still be near each other, so these are compared among themselves.
     """
     member = signed.filter("cls is not null").select("cls", F.explode("bands").alias("bucket"))
     leader = (
@@ -116,13 +136,26 @@ def _candidates(signed: DataFrame) -> DataFrame:
         .agg(F.min("cls").alias("a"), F.max("cls").alias("b"), F.min(F.col("cls").bitwiseXOR(F.col("bucket"))).alias("m"))
         .filter("a < b").select("bucket", F.col("m").bitwiseXOR(F.col("bucket")).alias("leader"))
     )
-    pair = member.join(leader, "bucket").filter("cls != leader").select(
-        F.least("cls", "leader").alias("src"), F.greatest("cls", "leader").alias("dst")
-    ).distinct()
+    # A pair shares BANDS buckets at most, so the list of them is short.
+    pair = (
+        member.join(leader, "bucket").filter("cls != leader")
+        .groupBy(F.least("cls", "leader").alias("src"), F.greatest("cls", "leader").alias("dst"))
+        .agg(F.collect_set(F.struct("bucket", "cls")).alias("hits"))
+    )
     sketch = signed.filter("cls is not null").select("cls", "sketch").dropDuplicates(["cls"])
-    near = pair.join(sketch.toDF("src", "s"), "src").join(sketch.toDF("dst", "t"), "dst")
+    both = pair.join(sketch.toDF("src", "s"), "src").join(sketch.toDF("dst", "t"), "dst")
     differing = sum((F.bit_count(F.col("s")[i].bitwiseXOR(F.col("t")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
-    return near.filter(differing <= SKETCH_LIMIT).select("src", "dst")
+    judged = cut_lineage(both.select("src", "dst", F.when(differing > SKETCH_LIMIT, F.col("hits")).alias("hits")))
+    unlike = judged.filter("hits is not null").select(F.explode("hits").alias("hit")).select("hit.bucket", "hit.cls")
+    n_blocks = F.ceil(F.count("*") / BLOCK_TEXTS).cast("long").alias("n_blocks")
+    crowd = unlike.groupBy("bucket").agg(F.count("*").alias("n"), n_blocks).filter("n > 1").drop("n")
+    part = (
+        unlike.join(crowd, "bucket").join(sketch, "cls").withColumn("own", F.pmod(F.xxhash64("cls"), "n_blocks"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)))
+        .select("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "cls", "sketch")
+    )
+    among = part.groupBy("bucket", "i", "j").applyInArrow(_near_pairs, "src long, dst long")
+    return judged.filter("hits is null").select("src", "dst").unionByName(among).distinct()
 
 
 def _linker(width: int, percent: int):

@@ -83,6 +83,19 @@ def test_near_duplicates_in_several_blocks(spark, monkeypatch):
     assert {r.component_id for r in neardup.near_duplicate_groups(frame(spark, texts), 2, 80).collect()} == {0}
 
 
+@pytest.mark.parametrize("block", [2, 1024])
+def test_candidates_whose_leader_is_unlike_them(spark, monkeypatch, block):
+    monkeypatch.setattr(neardup, "BLOCK_TEXTS", block)
+    # All share bucket 0, which class 1 leads; made-up sketches make 2 to 5 near, and 6 unlike all.
+    sketches = {1: 0, 2: -1, 3: -1, 4: -2, 5: -1, 6: 0x5555555555555555}
+    rows = [(c, [0], [s] * neardup.SKETCH_WORDS) for c, s in sketches.items()]
+    near = neardup._candidates(spark.createDataFrame(rows, "cls long, bands array<long>, sketch array<long>")).collect()
+    linked = {2}
+    for _ in near:
+        linked |= {c for r in near if linked & set(r) for c in r}
+    assert linked == {2, 3, 4, 5} and all(set(r) <= linked for r in near)
+
+
 def test_near_duplicates_of_odd_rows(odd):
     got = {(r.doc_id, r.component_id, r.kept) for r in neardup.near_duplicate_groups(odd, 2, 80).collect()}
     assert {(None, None, True), (1, 1, True), (3, 3, True), (4, 3, False), (5, 5, True), (9, 8, False), (10, 8, False)} <= got
