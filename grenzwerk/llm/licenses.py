@@ -65,9 +65,13 @@ def terms(text: str) -> list[str]:
     return list(dict.fromkeys([*words, *(f"{a} {b}" for a, b in zip(words, words[1:]))]))
 
 
-def term_array(text: Column) -> Column:
-    """The same features as ``terms``, by built-in functions."""
-    words = F.regexp_extract_all(F.lower(text), F.lit(r"([a-z0-9]+(?:[.-][a-z0-9]+)*)"), F.lit(1))
+def word_array(text: Column) -> Column:
+    """The words that features are made of, by built-in functions."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"([a-z0-9]+(?:[.-][a-z0-9]+)*)"), F.lit(1))
+
+
+def term_array(words: Column) -> Column:
+    """The same features as ``terms``, from the words."""
     pairs = F.transform(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), lambda w, i: F.concat_ws(" ", w, F.get(words, i + 1)))
     return F.array_distinct(F.concat(words, pairs))
 
@@ -123,14 +127,80 @@ def _at(k: int):
     return lambda weights: weights[k]
 
 
+def _once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """``rows`` with one more column, computed once a row: filters above a generator do not repeat its expression."""
+    return rows.select("*", F.explode(F.array(value)).alias(name))
+
+
+def _joined(lines: Column, most_words: int) -> Column:
+    """The first of ``lines``, up to one without words or until there are ``most_words``."""
+    start = F.struct(F.lit(0).alias("n"), F.lit(0).alias("words"), F.lit(True).alias("more"))
+
+    def add(state, line):
+        size = F.size(line["words"])
+        more = state["more"] & (size > 0) & (state["words"] < most_words)
+        return F.struct((state["n"] + more.cast("int")).alias("n"), (state["words"] + size).alias("words"), more.alias("more"))
+
+    return F.slice(lines, F.lit(1), F.aggregate(lines, start, add)["n"])
+
+
+def _windows(docs: DataFrame, most_words: int) -> DataFrame:
+    """Runs of neighbouring lines that hold a mark: (row, key, paragraph, n_lines, notice, words).
+
+    ``most_words`` words in a row lie in one of the runs, however they are
+    wrapped.  Runs do not reach over lines without words.
+    """
+    line = F.transform(F.split("text", "\n"), lambda t: F.struct(t.alias("text"), word_array(t).alias("words"), _marked(t).alias("marked")))
+    lines, reach = F.col("lines"), F.lit(most_words)
+
+    def around(own, i):
+        before = F.reverse(F.slice(lines, F.greatest(i - reach, F.lit(0)) + 1, F.least(i, reach)))
+        return F.when(own["marked"], F.struct(
+            i.alias("i"), own.alias("own"), _joined(before, most_words).alias("before"), _joined(F.slice(lines, i + 2, reach), most_words).alias("after"),
+        ))
+
+    a, b = F.col("a"), F.col("b")
+    ahead = F.slice("place.before", F.lit(1), a)
+    run = F.concat(F.reverse(ahead), F.array("place.own"), F.slice("place.after", F.lit(1), b))
+    inner = F.aggregate(F.slice("run", F.lit(2), F.greatest(a + b - 1, F.lit(0))), F.lit(0), lambda n, x: n + F.size(x["words"]))
+    runs = (
+        docs.select("key", F.monotonically_increasing_id().alias("row"), line.alias("lines"))
+        .select("key", "row", F.explode(F.filter(F.transform("lines", around), lambda x: x.isNotNull())).alias("place"))
+        .select("*", F.explode(F.sequence(F.lit(0), F.size("place.before"))).alias("a"))
+        # A run belongs to its first marked line, so that it comes once.
+        .filter(~F.exists(ahead, lambda x: x["marked"]))
+        .select("*", F.explode(F.sequence(F.lit(0), F.size("place.after"))).alias("b"))
+    )
+    runs = _once(runs, "run", run).select("key", "row", "a", "b", (F.col("place.i") - a).alias("paragraph"), "run").filter(inner < most_words)
+    return _once(runs, "words", F.flatten(F.transform("run", lambda x: x["words"]))).select(
+        "row", "key", "paragraph", (a + b + 1).alias("n_lines"), F.array_join(F.transform("run", lambda x: x["text"]), "\n").alias("notice"), "words",
+    )
+
+
+def _apart(found: DataFrame) -> DataFrame:
+    """Of runs that overlap, single lines first, then the one that is most like a template, and of these the shortest."""
+    order = F.struct((F.col("n_lines") > 1).alias("several"), (-F.col("similarity")).alias("unlike"), "n_lines", "paragraph", "notice", "license", "chance", "similarity")
+
+    def take(taken, new):
+        meets = F.exists(taken, lambda t: (t["paragraph"] < new["paragraph"] + new["n_lines"]) & (new["paragraph"] < t["paragraph"] + t["n_lines"]))
+        return F.when(meets, taken).otherwise(F.concat(taken, F.array(new)))
+
+    return (
+        found.groupBy("row").agg(F.first("key").alias("key"), F.sort_array(F.collect_list(order)).alias("runs"))
+        .select("key", F.explode(F.aggregate("runs", F.filter("runs", lambda x: F.lit(False)), take)).alias("run")).select("key", "run.*")
+    )
+
+
 def license_notices(
     docs: DataFrame, text: str = "text", key: str = "doc_id", min_chance: float = 0.5, min_share: float = 0.6,
     templates=TEMPLATES, ordinary=ORDINARY,
 ) -> DataFrame:
-    """Paragraphs that are licence notices: (key, paragraph, notice, license, chance, similarity).
+    """Licence notices in texts: (key, paragraph, notice, license, chance, similarity).
 
-    A paragraph is a line, numbered from 0, and only one with any of MARKS is scored.  Its family is the most likely one;
-    it must be at least ``min_chance`` likely, not unknown, and the paragraph must
+    A notice is a line, or several neighbouring ones over which it is wrapped;
+    ``paragraph`` is its first line, numbered from 0.  Only lines with any of
+    MARKS, and those around them, are scored.  The family is the most likely one;
+    it must be at least ``min_chance`` likely, not unknown, and the notice must
     hold ``min_share`` of the features of one of its templates.  Null and empty
     texts have no notices; repeated rows are reported as often as they occur.
     """
@@ -144,12 +214,14 @@ def license_notices(
         F.filter(known, lambda t: t["family"] == F.col("best.license")),
         lambda t: F.size(F.array_intersect(F.col("terms"), t["terms"])) / F.size(t["terms"]),
     )
-    return (
-        docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text")).filter(_marked(F.col("text")))
-        .select("key", F.posexplode(F.split("text", "\n")).alias("paragraph", "notice")).filter(_marked(F.col("notice")))
-        .withColumn("terms", term_array(F.col("notice"))).withColumn("found", found).withColumn("scores", F.array(*score))
+    longest = max(len(t.split()) for f in templates.values() for t in f)
+    marked = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text")).filter(_marked(F.col("text")))
+    scored = _once(_once(_once(_windows(marked, longest), "terms", term_array(F.col("words"))), "found", found), "scores", F.array(*score))
+    scored = (
+        scored
         .withColumn("best", best).filter(F.col("best.license") != UNKNOWN)
         .withColumn("chance", 1 / F.aggregate("scores", F.lit(0.0), lambda total, z: total + F.exp(z - F.col("best.score"))))
         .withColumn("similarity", F.array_max(resembled)).filter((F.col("chance") >= min_chance) & (F.col("similarity") >= min_share))
-        .select(F.col("key").alias(key), "paragraph", "notice", F.col("best.license").alias("license"), "chance", "similarity")
+        .withColumn("license", F.col("best.license"))
     )
+    return _apart(scored).select(F.col("key").alias(key), "paragraph", "notice", "license", "chance", "similarity")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter, defaultdict
 from functools import reduce
@@ -271,6 +272,14 @@ def test_license_notices(spark):
     assert got == {(0, 1, "MIT"), (1, 0, "CC-BY-NC"), (3, 0, "Apache-2.0"), (8, 0, "GPL")}
 
 
+@pytest.mark.parametrize("width", [12, 40, 72, 80])
+def test_wrapped_license_notices(spark, width):
+    long = {f: max(t, key=len) for f, t in licenses.TEMPLATES.items() if f in ("MIT", "BSD", "GPL")}
+    texts = [prose(1, 9) + "\n\n" + "\n".join(" * " + x for x in textwrap.wrap("Made up. " + t + " and so on", width, break_long_words=False)) + "\n\n" + prose(2, 9) for t in long.values()]
+    got = [(r.doc_id, r.license) for r in licenses.license_notices(frame(spark, texts)).collect()]
+    assert sorted(got) == list(enumerate(long))
+
+
 @pytest.mark.parametrize("operator", [
     lambda d: neardup.near_duplicate_groups(d), quality.quality_rules, mixture.mixing_plan, mixture.mix_sources, tokencount.token_counts,
     lambda d: packing.pack(packing.token_pieces(d)), passages.drop_repeated_passages, licenses.license_notices,
