@@ -9,6 +9,7 @@ these are dealt anew, and packed again.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from base64 import b64decode
@@ -36,6 +37,13 @@ def _encoder(ranks: bytes):
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
 
 
+@lru_cache(maxsize=2)
+def _tokenizer(definition: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_str(definition)
+
+
 def token_pieces(
     docs: DataFrame, vocabulary: str | None = None, capacity: int = 1024, end_id: int = 2,
     with_ids: bool = True, text: str = "text", key: str = "doc_id",
@@ -44,26 +52,40 @@ def token_pieces(
 
     A document is the ids of its whole text (null: empty) and then ``end_id``.
     All pieces but the first are full, so the first may be shorter.  Names of
-    special tokens in a text are ordinary text.  ``ids_crc32`` is over the ids
+    special tokens in a text get the ids of these.  ``ids_crc32`` is over the ids
     as little-endian unsigned 32-bit numbers.
 
-    ``vocabulary`` is a rank file of a byte-level BPE vocabulary; it is read
-    once by the Spark driver and by default byte_bpe_50k.tiktoken in the
-    folder TOKENIZER_DIR.
+    ``vocabulary`` is a rank file of a byte-level BPE vocabulary, by default
+    byte_bpe_50k.tiktoken in the folder TOKENIZER_DIR.  The tokenizer's
+    definition lies beside it, with the ending .json.  The Spark driver reads
+    both once.
     """
     ship_package(docs.sparkSession)
-    with open(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    with open(path, "rb") as file:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
+    with open(os.path.splitext(path)[0] + ".json", encoding="utf-8") as file:
+        text_of_file = file.read()
+    special = [t["content"] for t in json.loads(text_of_file)["added_tokens"]]
+    definition = docs.sparkSession.sparkContext.broadcast(text_of_file)
     names = [key, "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids
 
+    def encode(body: str):
+        if not any(name in body for name in special):
+            try:
+                return _encoder(ranks.value).encode_to_numpy(body, disallowed_special=())
+            except ValueError:
+                # The fast encoder's pattern gives up on very long runs of white space.
+                pass
+        return _tokenizer(definition.value).encode(body, add_special_tokens=False).ids
+
     def cut(batches):
-        encode = _encoder(ranks.value).encode_to_numpy
         for batch in batches:
             for first, end, data, offsets in blocks(batch.column(1)):
                 rows, piece, start, length, crc, ids = [], [], [], [], [], []
                 raw = data.tobytes()
                 for i in range(end - first):
-                    tokens = np.append(encode(raw[offsets[i] : offsets[i + 1]].decode("utf-8", "replace"), disallowed_special=()), end_id).astype("<u4")
+                    tokens = np.append(encode(raw[offsets[i] : offsets[i + 1]].decode("utf-8", "replace")), end_id).astype("<u4")
                     cuts = [0, *range((len(tokens) - 1) % capacity + 1, len(tokens) + 1, capacity)]
                     for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
                         rows.append(first + i)

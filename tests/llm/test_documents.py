@@ -199,6 +199,15 @@ def test_packing(spark):
     assert len(sequences) <= -(-sum(r.length for r in rows) // 1024) + 1
 
 
+def test_tokens_of_special_names_and_long_blanks(spark):
+    texts = ["one <|endoftext|> two", "a" + " " * 1_000_000 + "b", "<|endoftext|>" * 2, "<|endoftext"]
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    ids = defaultdict(list)
+    for r in packing.token_pieces(frame(spark, texts)).orderBy("doc_id", "piece").collect():
+        ids[r.doc_id] += r.ids
+    assert all(ids[i] == tokenizer.encode(t, add_special_tokens=False).ids + [2] for i, t in enumerate(texts))
+
+
 def test_sequence_bound_is_never_above_the_packing():
     rng = np.random.default_rng(2)
     for high in (100, 500, 1024):
