@@ -20,6 +20,8 @@ from .wordarrays import blocks, prefix_sums, span_hashes, words
 #: A chunk ends after a word with a chance of CUT in 256.
 CUT = 51
 WINDOW = 16
+#: Words of the longest line whose repetition gets cuts of its own, and how many words must repeat.
+LONGEST_LINE, LEAST_REPEATED = 30, 20
 _GEAR = np.random.default_rng(31).integers(0, 2**32, 256, dtype=np.uint32)
 
 
@@ -33,6 +35,25 @@ def _gear(data: np.ndarray) -> np.ndarray:
     return h
 
 
+def _line_cuts(hashes: np.ndarray, rows: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """Words to cut after where a line is repeated that has no place in ``cuts``.
+
+    The bytes before a cut are the same in every repetition, so either each has
+    a cut or none.  Where none has, each is cut after its word of least hash,
+    wherever the repetition begins.
+    """
+    found = [np.zeros(0, np.int64)]
+    for size in range(1, LONGEST_LINE + 1):
+        same = np.zeros(max(0, len(hashes) - size) + 2, np.int8)
+        same[1:-1] = (hashes[size:] == hashes[:-size]) & (rows[size:] == rows[:-size])
+        edge = np.flatnonzero(np.diff(same)).reshape(-1, 2)
+        for a, b in edge[edge[:, 1] - edge[:, 0] >= LEAST_REPEATED].tolist():
+            if not cuts[b : b + size].any():
+                line = hashes[a : a + size]
+                found += [np.arange(a + i, b + size, size) for i in np.flatnonzero(line == line.min()).tolist()]
+    return np.concatenate(found)
+
+
 def text_chunks(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Every chunk of every text: (key, text_hash, digest, start, size, word, n_words, before, after).
 
@@ -54,8 +75,10 @@ def text_chunks(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Dat
                 row_first = np.searchsorted(rows, rows)
                 final = np.append(rows[1:] != rows[:-1], True)
                 inside = ends - offsets[rows] >= WINDOW
-                cuts = final | (inside & (((_gear(data)[ends - 1] >> np.uint32(8)) & np.uint32(255)) < CUT))
-                b = np.flatnonzero(cuts)
+                total = prefix_sums(data)
+                cuts = inside & (((_gear(data)[ends - 1] >> np.uint32(8)) & np.uint32(255)) < CUT)
+                cuts[_line_cuts(span_hashes(total, starts, ends), rows, cuts)] = True
+                b = np.flatnonzero(cuts | final)
                 a = np.append(0, b[:-1] + 1)
                 row = rows[a]
                 chars = np.append(0, np.cumsum((data & 0xC0) != 0x80))
@@ -67,7 +90,7 @@ def text_chunks(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Dat
                 take = pa.array(first + row)
                 beside = np.where(same_last, np.append(0, count[:-1]), 0), np.where(same_next, np.append(count[1:], 0), 0)
                 small = [begin, stop - begin, a - row_first[a], count, *beside]
-                columns = [batch.column(0).take(take), batch.column(1).take(take), pa.array(span_hashes(prefix_sums(data), starts[a], ends[b]).view(np.int64))]
+                columns = [batch.column(0).take(take), batch.column(1).take(take), pa.array(span_hashes(total, starts[a], ends[b]).view(np.int64))]
                 out = pa.RecordBatch.from_arrays(columns + [pa.array(x.astype(np.int32)) for x in small], [key, *names])
                 yield from (out.slice(i, 50_000) for i in range(0, len(a), 50_000))
 

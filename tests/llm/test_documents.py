@@ -232,6 +232,15 @@ def test_repeated_passages(spark):
     assert passages.drop_repeated_passages(docs).columns == docs.columns
 
 
+def test_passages_that_repeat_one_line(spark):
+    texts = []
+    for i in range(30):
+        line = (prose(500 + i, 5) + "\n") * 14
+        texts += [prose(3 * i, 40) + "\n" + line + prose(3 * i + 1, 40), prose(3 * i + 2, 40) + "\n" + line * 2]
+    found = {(r.doc_id, r.first_key) for r in passages.repeated_passages(frame(spark, texts)).collect()}
+    assert found == {(2 * i + 1, 2 * i) for i in range(30)}
+
+
 def test_passages_of_odd_rows(odd):
     assert {r.doc_id for r in passages.repeated_passages(odd).collect()} == {9, 10}
     assert passages.drop_repeated_passages(odd).filter("doc_id is null").count() == 1
