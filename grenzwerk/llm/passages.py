@@ -3,8 +3,8 @@
 Texts are cut into chunks of a few words where a gear rolling hash of the last
 16 bytes says so.  The cuts depend on nothing but those bytes, so a passage is
 cut alike wherever it stands, and an insertion only disturbs the chunks around
-it.  Chunks with a digest seen in a document with a lesser key are repeats,
-and neighbouring repeats make up a passage.
+it.  Two neighbouring chunks that also follow each other in a document with a
+lesser key are a repeat, and repeats that share a chunk make up a passage.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import ship_package
-from .wordarrays import blocks, prefix_sums, span_hashes, words
+from .wordarrays import blocks, mix, prefix_sums, span_hashes, words
 
 #: A chunk ends after a word with a chance of CUT in 256.
 CUT = 51
@@ -54,13 +54,14 @@ def _line_cuts(hashes: np.ndarray, rows: np.ndarray, cuts: np.ndarray) -> np.nda
     return np.concatenate(found)
 
 
-def text_chunks(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """Every chunk of every text: (key, text_hash, digest, start, size, word, n_words, before, after).
+def text_chunks(docs: DataFrame, alone: int = 12, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """Every two neighbouring chunks of every text: (key, text_hash, digest, start, size, word, n_words, before, after).
 
-    ``start`` and ``size`` count code points, and a chunk reaches up to the next
-    one's start.  ``word`` is its first word's number.  ``before`` and ``after``
-    are the words of the chunks beside it: a repeated passage that holds this
-    chunk but neither neighbour as a whole has fewer than these more.  Numbers
+    Chunks of at least ``alone`` words also have a row of their own.  ``start``
+    and ``size`` count code points, and a chunk reaches up to the next one's
+    start.  ``word`` is the first word's number.  ``before`` and ``after`` are
+    the words of the chunks beside: a repeated passage that holds this row's
+    chunks but neither neighbour as a whole has fewer than these more.  Numbers
     are small, as rows are many and get shuffled.
     """
     ship_package(docs.sparkSession)
@@ -84,15 +85,19 @@ def text_chunks(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Dat
                 chars = np.append(0, np.cumsum((data & 0xC0) != 0x80))
                 begin = chars[starts[a]] - chars[offsets[row]]
                 same_next = np.append(row[1:] == row[:-1], False)
-                same_last = np.append(False, row[1:] == row[:-1])
                 stop = np.where(same_next, np.append(begin[1:], 0), chars[offsets[row + 1]] - chars[offsets[row]])
                 count = b + 1 - a
-                take = pa.array(first + row)
-                beside = np.where(same_last, np.append(0, count[:-1]), 0), np.where(same_next, np.append(count[1:], 0), 0)
-                small = [begin, stop - begin, a - row_first[a], count, *beside]
-                columns = [batch.column(0).take(take), batch.column(1).take(take), pa.array(span_hashes(total, starts[a], ends[b]).view(np.int64))]
+                digest = span_hashes(total, starts[a], ends[b])
+                pair, single = np.flatnonzero(same_next), np.flatnonzero(count >= alone)
+                i, j = np.append(pair, single), np.append(pair + 1, single)
+                digest = np.append(mix(digest[pair] * np.uint64(3) + digest[pair + 1]), digest[single])
+                after = np.where(same_next[j], np.append(count, 0)[j + 1], 0)
+                before = np.where((i > 0) & same_next[i - 1], count[i - 1], 0)
+                take = pa.array(first + row[i])
+                small = [begin[i], stop[j] - begin[i], a[i] - row_first[a[i]], b[j] + 1 - a[i], before, after]
+                columns = [batch.column(0).take(take), batch.column(1).take(take), pa.array(digest.view(np.int64))]
                 out = pa.RecordBatch.from_arrays(columns + [pa.array(x.astype(np.int32)) for x in small], [key, *names])
-                yield from (out.slice(i, 50_000) for i in range(0, len(a), 50_000))
+                yield from (out.slice(k, 50_000) for k in range(0, len(i), 50_000))
 
     kind = dict(docs.dtypes)[key]
     schema = f"`{key}` {kind}, text_hash int, digest long, " + ", ".join(f"{n} int" for n in names[2:])
@@ -106,7 +111,7 @@ def repeated_passages(
 
     Returns (key, text_hash, start, stop, n_words, first_key): code points from
     ``start`` up to ``stop`` repeat, and ``first_key`` is the least document that
-    holds the longest chunk of them.  Chunks end inside a passage, so the ``n_words`` that
+    holds the longest two chunks of them.  Chunks end inside a passage, so the ``n_words`` that
     are certain are fewer than it has.  A passage is reported if at least
     ``sure_words`` are certain and, up to the far ends of the chunks beside
     them, it may have ``min_words``.
@@ -115,7 +120,7 @@ def repeated_passages(
     one document and rows without a key are left alone; null and empty texts
     have no passages.  Repeated rows have their passages reported once.
     """
-    chunks = text_chunks(docs, text, key)
+    chunks = text_chunks(docs, sure_words, text, key)
     first = (
         chunks.groupBy("digest").agg(F.min(key).alias("first_key"), F.max(key).alias("last_key"))
         .filter("first_key < last_key").drop("last_key")
@@ -124,7 +129,7 @@ def repeated_passages(
     end = F.col("word") + F.col("n_words")
     order = Window.partitionBy(key, "text_hash").orderBy("word")
     before = F.max(end).over(order.rowsBetween(Window.unboundedPreceding, -1))
-    apart = F.when(F.col("word") <= before, 0).otherwise(1)
+    apart = F.when(F.col("word") < before, 0).otherwise(1)
     return (
         again.withColumn("apart", apart).withColumn("passage", F.sum("apart").over(order.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy(key, "text_hash", "passage")

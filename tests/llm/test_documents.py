@@ -241,6 +241,15 @@ def test_passages_that_repeat_one_line(spark):
     assert found == {(2 * i + 1, 2 * i) for i in range(30)}
 
 
+def test_pieces_of_many_documents_are_no_passage(spark):
+    whole = prose(7, 150)
+    starts = sorted({r.start for r in passages.text_chunks(frame(spark, [whole])).collect()})
+    # Each earlier text has one chunk, and before it just the bytes that decide on the cut.
+    texts = [prose(100 + i, 20) + " " + whole[max(0, a - 1 - passages.WINDOW) : b] + prose(200 + i, 20) for i, (a, b) in enumerate(zip(starts, starts[1:]))]
+    assert passages.repeated_passages(frame(spark, [*texts, whole])).count() == 0
+    assert passages.repeated_passages(frame(spark, [*texts, whole, whole])).count() == 1
+
+
 def test_passages_of_odd_rows(odd):
     assert {r.doc_id for r in passages.repeated_passages(odd).collect()} == {9, 10}
     assert passages.drop_repeated_passages(odd).filter("doc_id is null").count() == 1
