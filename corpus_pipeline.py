@@ -15,11 +15,18 @@ from pyspark.sql import functions as F
 from grenzwerk.llm import language, mixture, neardup, packing, passages
 from grenzwerk.session import cut_lineage
 
+#: Texts in known languages, also in several, have a mean certainty of 0.94 and more; random letters have up to 0.91.
+CERTAIN = 0.92
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without text or letters, and those in no language that the labels teach."""
-    told = language.identify_language(docs, language.fit_language_model(docs))
-    return told.filter((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= 0.5)).select(*docs.columns)
+    """Drop documents without text or letters, and those in no language that the labels teach.
+
+    One in several known languages has no likely one as a whole, but its positions are certain.
+    """
+    told = language.identify_language(docs, language.fit_language_model(docs), certainty=True)
+    known = (F.col("score") >= 0.5) | (F.col("certainty") >= CERTAIN)
+    return told.filter((F.col("lang_pred") != language.UNKNOWN) & known).select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

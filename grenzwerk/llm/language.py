@@ -150,8 +150,11 @@ def fit_language_model(labelled: DataFrame, text: str = "text", label: str = "la
     return train([w for _, w in rows], [n for n, _ in rows]) if rows else None
 
 
-def position_means(network: Network, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Mean distribution over the languages (texts, languages) of each text's positions."""
+def position_means(network: Network, data: np.ndarray, offsets: np.ndarray, certainty: bool = False) -> np.ndarray:
+    """Mean distribution over the languages (texts, languages) of each text's positions.
+
+    With ``certainty``, a last column has the mean of each position's highest chance.
+    """
     inputs, recurrent, outputs, bias = network.weights
     size = np.diff(offsets)
     parts = -(-size // READ_BYTES)
@@ -160,7 +163,7 @@ def position_means(network: Network, data: np.ndarray, offsets: np.ndarray) -> n
     # Windows of a text are equally long, so hardly any lane is read past its end.
     start = offsets[row] + size[row] * nth // parts[row]
     length = offsets[row] + size[row] * (nth + 1) // parts[row] - start
-    total = np.zeros((len(bias), len(size)))
+    total = np.zeros((len(bias) + certainty, len(size)))
     order = np.argsort(length, kind="stable")
     for i in range(0, len(order), LANES):
         lane = order[i : i + LANES]
@@ -171,7 +174,7 @@ def position_means(network: Network, data: np.ndarray, offsets: np.ndarray) -> n
         behind = data[np.maximum(start[lane] + length[lane] - 1 - clock, 0)]
         first, second = _read(inputs[0], recurrent[0], ahead), _read(inputs[1], recurrent[1], behind)
         short = int(length[lane].min())
-        sums = np.zeros((len(bias), len(lane)), np.float32)
+        sums = np.zeros((len(total), len(lane)), np.float32)
         for t in range(n_steps):
             if short == n_steps:
                 other = second[n_steps - 1 - t]
@@ -181,34 +184,39 @@ def position_means(network: Network, data: np.ndarray, offsets: np.ndarray) -> n
             chance /= chance.sum(axis=0)
             if t >= short:
                 chance *= t < length[lane]
-            sums += chance
-        for k in range(len(bias)):
+            sums[: len(bias)] += chance
+            if certainty:
+                sums[-1] += chance.max(axis=0)
+        for k in range(len(total)):
             total[k] += np.bincount(row[lane], sums[k], len(size))
     return (total / np.maximum(size, 1)).T
 
 
-def identify_language(docs: DataFrame, network: Network | None, text: str = "text") -> DataFrame:
+def identify_language(docs: DataFrame, network: Network | None, text: str = "text", certainty: bool = False) -> DataFrame:
     """``docs`` with lang_pred and score, the mean chance of that language over the text's positions.
 
     lang_pred is ``und`` and the score 0 if the text is null or has no letter,
-    or if there is no network.  Columns with these names are replaced.
+    or if there is no network.  With ``certainty``, a column of that name has the
+    mean chance of each position's own best language, which is also high where
+    a text changes between languages.  Columns with these names are replaced.
     """
+    new = ["lang_pred", "score"] + ["certainty"] * certainty
     if network is None:
-        return docs.withColumn("lang_pred", F.lit(UNKNOWN)).withColumn("score", F.lit(0.0))
+        return docs.withColumns({n: F.lit(UNKNOWN if n == "lang_pred" else 0.0) for n in new})
     ship_package(docs.sparkSession)
-    docs = docs.drop("lang_pred", "score")
+    docs = docs.drop(*new)
     names, body, letters = docs.columns, "language: text", "language: letters"
 
     def predict(batches):
         for batch in batches:
-            means = [position_means(network, data, offsets) for _, _, data, offsets in blocks(batch.column(body))]
-            mean = np.concatenate(means or [np.zeros((0, len(network.languages)))])
+            means = [position_means(network, data, offsets, certainty) for _, _, data, offsets in blocks(batch.column(body))]
+            mean = np.concatenate(means or [np.zeros((0, len(network.languages) + certainty))])
             known = batch.column(letters).to_numpy(zero_copy_only=False)
-            best = mean.argmax(axis=1)
+            best = mean[:, : len(network.languages)].argmax(axis=1)
             name = np.where(known, np.array(network.languages, object)[best], UNKNOWN)
-            score = np.where(known, np.clip(mean[np.arange(len(mean)), best], 0, 1), 0.0)
-            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), pa.array(name, pa.string()), pa.array(score)], [*names, "lang_pred", "score"])
+            scores = [np.where(known, np.clip(x, 0, 1), 0.0) for x in (mean[np.arange(len(mean)), best], mean[:, -1])[: 1 + certainty]]
+            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), pa.array(name, pa.string()), *map(pa.array, scores)], [*names, *new])
 
-    schema = ", ".join(f"`{n}` {t}" for n, t in docs.dtypes) + ", lang_pred string, score double"
+    schema = ", ".join(f"`{n}` {t}" for n, t in docs.dtypes) + ", lang_pred string, score double" + ", certainty double" * certainty
     readable = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
     return docs.select("*", F.col(text).cast("string").alias(body), readable.alias(letters)).mapInArrow(predict, schema)

@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from grenzwerk.llm import language, licenses, mixture, neardup, packing, passages, quality, tokencount
 
 SPACE = re.compile(r"[\x20\x09-\x0D]+")
@@ -266,6 +267,15 @@ def test_languages_learn_from_labels(spark, data_dir):
     assert all(0 <= r.score <= 1 for r in rows)
 
 
+def test_documents_in_several_known_languages_stay(spark, data_dir):
+    docs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet"))
+    long = {n: [r.text for r in docs.filter((F.col("lang") == n) & (F.char_length("text") > 400)).orderBy("doc_id").limit(20).collect()] for n in ("en", "fr", "de")}
+    mixed = ["\n".join([a[:400], b[:350], c[:250]]) for a, b, c in zip(*long.values())]
+    rows = [(-1 - i, t, None, "mixed", len(t)) for i, t in enumerate(mixed)]
+    kept = corpus_pipeline.keep_known_languages(spark, docs.unionByName(spark.createDataFrame(rows, docs.schema)), "")
+    assert kept.filter("doc_id < 0").count() == len(mixed) == 20
+
+
 def test_gradients_match_differences():
     rng = np.random.default_rng(1)
     weights = [rng.normal(0, 0.5, s).astype(np.float32) for s in ((2, 24, 256), (2, 24, 8), (2, 3, 8), (3, 1))]
