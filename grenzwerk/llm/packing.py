@@ -104,14 +104,14 @@ def token_pieces(
     )
 
 
-def least_sequences(lengths: np.ndarray, capacity: int) -> int:
-    """A number of sequences that no packing of the lengths can go below.
+def least_sequences(lengths: np.ndarray, capacity: int, times: np.ndarray | None = None) -> int:
+    """A number of sequences that no packing of the lengths, each taken ``times``, can go below.
 
     For every t up to half the capacity, a dual feasible function counts
     lengths over capacity - t as whole sequences, those from t on by their
     share, and shorter ones not at all.
     """
-    count = np.bincount(lengths, minlength=capacity + 1)
+    count = np.bincount(lengths, times, minlength=capacity + 1).astype(np.int64)
     pieces, tokens = np.cumsum(count[::-1])[::-1], np.cumsum((count * np.arange(capacity + 1))[::-1])[::-1]
     t = np.arange(1, capacity // 2 + 1)
     over = capacity - t + 1
@@ -167,29 +167,28 @@ def pack(pieces: DataFrame, capacity: int = 1024, length: str = "length", most_r
             sequence, offset, free = best_fit(sizes, capacity)
             name = sequence + (turn << 58) + (TaskContext.get().partitionId() << 28)
             out = held.append_column("sequence_id", pa.array(name)).append_column("offset", pa.array(offset))
-            missing = len(free) - least_sequences(sizes, capacity)
-            yield from (
-                out.append_column("free", pa.array(free[sequence])).append_column("over_bound", pa.array(np.full(len(sizes), missing)))
-                .combine_chunks().to_batches(max_chunksize=10_000)
-            )
+            yield from out.append_column("free", pa.array(free[sequence])).combine_chunks().to_batches(max_chunksize=10_000)
 
         return run
 
     def deal(part: DataFrame, n: int, turn: int) -> DataFrame:
         return cut_lineage(
             part.select(*rows.columns).repartition(max(1, -(-n // TASK_PIECES)))
-            .mapInArrow(packer(turn), f"{kind}, sequence_id long, offset long, free long, over_bound long")
+            .mapInArrow(packer(turn), f"{kind}, sequence_id long, offset long, free long")
         )
 
     packed = deal(rows, rows.count(), 0)
     done = packed.filter("free = 0")
     rest = packed.filter("free > 0")
     for turn in range(1, most_rounds):
-        n, sequences, tokens = rest.agg(F.count("*"), F.count(F.when(F.col("offset") == 0, 1)), F.sum(length)).first()
-        if sequences <= -(-(tokens or 0) // capacity):
+        # One row for each length.  The bound holds for all tasks together: each may be at its own, and yet their last sequences fit into fewer.
+        sizes = rest.groupBy(length).agg(F.count("*"), F.count(F.when(F.col("offset") == 0, 1))).collect()
+        size, times, firsts = np.array(sizes, np.int64).reshape(-1, 3).T
+        sequences = int(firsts.sum())
+        if sequences <= least_sequences(size, capacity, times):
             break
-        again = deal(rest, n, turn)
+        again = deal(rest, int(times.sum()), turn)
         if again.filter("offset = 0").count() >= sequences:
             break
         done, rest = done.unionByName(again.filter("free = 0")), again.filter("free > 0")
-    return done.unionByName(rest).drop("free", "over_bound")
+    return done.unionByName(rest).drop("free")

@@ -200,6 +200,14 @@ def test_packing(spark):
     assert len(sequences) <= -(-sum(r.length for r in rows) // 1024) + 1
 
 
+def test_packing_ends_when_the_bound_is_met(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(packing, "cut_lineage", lambda df, cut=packing.cut_lineage: stored.append(1) or cut(df))
+    packed = packing.pack(spark.createDataFrame([(600,)] * 3, "length long"))
+    # The rows and their first packing: three sequences are needed, though two would hold as many tokens.
+    assert len(stored) == 2 and packed.select("sequence_id").distinct().count() == 3
+
+
 def test_tokens_of_special_names_and_long_blanks(spark):
     texts = ["one <|endoftext|> two", "a" + " " * 1_000_000 + "b", "<|endoftext|>" * 2, "<|endoftext"]
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
