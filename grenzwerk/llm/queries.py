@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
 from ..sources.tables import read_table
-from . import language, licenses, mixture, neardup, packing, passages, quality, tokencount, warc
+from . import collocations, language, licenses, mixture, neardup, packing, passages, quality, tokencount, warc
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,3 +69,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of some 50 words or more that an earlier document has too."""
     return passages.repeated_passages(read_table(spark, folder, "documents")).drop("text_hash")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The best phrases of two and three words in each language."""
+    return collocations.collocations(read_table(spark, folder, "documents"))

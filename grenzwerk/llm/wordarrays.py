@@ -76,9 +76,12 @@ def span_hashes(total: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mix((total[ends] - total[starts]) * powers(len(total))[1][starts])
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(start, end, row) of every word; no word spans two rows."""
-    solid = ~_IS_SPACE[data]
+def words(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(start, end, row) of every word; no word spans two rows.
+
+    ``between`` tells for each byte value whether it separates words.
+    """
+    solid = ~between[data]
     first = solid.copy()
     first[1:] &= ~solid[:-1]
     last = solid.copy()
