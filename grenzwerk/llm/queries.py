@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
 from ..sources.tables import read_table
-from . import collocations, language, licenses, mixture, neardup, packing, passages, quality, tokencount, warc
+from . import collocations, language, licenses, mixture, neardup, packing, passages, quality, tokencount, tokenfiles, warc
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,3 +74,10 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The best phrases of two and three words in each language."""
     return collocations.collocations(read_table(spark, folder, "documents"))
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of all documents, written to compact files and read back."""
+    docs = read_table(spark, folder, "documents")
+    root = f"{ensure_checkpoint_dir(spark).rstrip('/')}/tokens/{uuid.uuid4().hex}"
+    return tokenfiles.read_token_files(tokenfiles.write_token_files(docs, root), kind=dict(docs.dtypes)["doc_id"])
