@@ -12,11 +12,14 @@ and documents as Arrow streams, their three sizes, and the magic again.
 
 from __future__ import annotations
 
+import json
 import os
 import struct
 import uuid
 import zlib
 from functools import lru_cache
+from itertools import chain
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +33,9 @@ from .wordarrays import blocks, prefix_sums, span_hashes, words
 MAGIC = b"RANSTOK1"
 #: Frequencies add up to 2 ** SCALE; states are at least 2 ** LOW.
 SCALE, LOW = 20, 31
-LANES = 512
+LANES = 2048
 #: Ids between two checkpoints, in a block, and in a task's share of a corpus.
-STRETCH, BLOCK, SHARE = 1 << 18, 1 << 20, 1 << 23
+STRETCH, BLOCK, SHARE = 1 << 19, 1 << 21, 1 << 23
 #: Words whose ids a task remembers.
 REMEMBERED = 1_000_000
 
@@ -86,45 +89,78 @@ def decode_stretch(stream: np.ndarray, state: np.ndarray, n: int, freq: np.ndarr
     return ids
 
 
+#: Marks the end of a word in the fast encoder; no text in UTF-8 has this byte.
+_WORD_END = b"\xff"
+
+
+def _pieces_encoder(definition: str):
+    """A function from the bytes of a lower-case word to its ids, for a byte-level vocabulary with word ends."""
+    import tiktoken
+
+    # Printable bytes stand for themselves; the others have the letters from U+0100 on.
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    other = [b for b in range(256) if b not in plain]
+    letters = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
+    model = json.loads(definition)["model"]
+    end, ranks = model["end_of_word_suffix"], {_WORD_END: 1 << 30}
+    for token, rank in model["vocab"].items():
+        body = token.removesuffix(end)
+        if body and all(c in letters for c in body):
+            ranks[bytes(letters[c] for c in body) + (_WORD_END if token.endswith(end) else b"")] = rank
+    ranks |= {bytes([b]): (1 << 30) + b for b in range(256) if bytes([b]) not in ranks}
+    return tiktoken.Encoding("words", pat_str=".", mergeable_ranks=ranks, special_tokens={})._core_bpe.encode_single_piece
+
+
 class WordEncoder:
     """Ids of many texts at once, for a tokenizer that drops white space and joins nothing over it.
 
-    Each word is encoded once and then remembered.
+    Each word is encoded once and then remembered.  Words of letters, with
+    punctuation marks behind them, take a fast way to the same ids.
     """
 
     def __init__(self, definition: str, end_id: int):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.end_id = Tokenizer.from_str(definition), end_id
+        self.tokenizer, self.piece, self.end_id = Tokenizer.from_str(definition), _pieces_encoder(definition), end_id
         self.clear()
 
     def clear(self):
-        self.known: dict[int, int] = {}
-        self.ids, self.bounds = [np.array([self.end_id], np.int32)], [0, 1]
+        self.keys, self.place = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.ids, self.bounds = np.array([self.end_id], np.int32), np.array([0, 1])
+
+    def word(self, word: str) -> list[int]:
+        body = word.rstrip(".,;:!?")
+        lower = body.lower()
+        if lower.isalpha() and "\u03a3" not in body and len(body) < 100 and is_normalized("NFC", body):
+            ids = self.piece(lower.encode() + _WORD_END)
+            return ids + self.piece(word[len(body) :].encode() + _WORD_END) if len(body) < len(word) else ids
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
+
+    def learn(self, at: np.ndarray, hashes: np.ndarray, found: list[str]):
+        ids = [self.word(w) for w in found]
+        self.keys = np.insert(self.keys, at, hashes)
+        self.place = np.insert(self.place, at, np.arange(len(found)) + len(self.bounds) - 1)
+        self.bounds = np.append(self.bounds, self.bounds[-1] + np.cumsum([len(i) for i in ids], dtype=np.int64))
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(ids), np.int32))
 
     def __call__(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(ids, sizes): every text's ids and then the end id, and how many these are."""
         starts, ends, rows = words(data, offsets)
-        hashes, at, back = np.unique(span_hashes(prefix_sums(data), starts, ends), return_index=True, return_inverse=True)
-        if len(self.known) + len(hashes) > REMEMBERED:
+        hashes, first, back = np.unique(span_hashes(prefix_sums(data), starts, ends), return_index=True, return_inverse=True)
+        if len(self.keys) + len(hashes) > REMEMBERED:
             self.clear()
-        hashes = hashes.tolist()
-        new = [i for i, h in enumerate(hashes) if h not in self.known]
+        at = np.searchsorted(self.keys, hashes)
+        new = np.append(self.keys, np.uint64(0))[at] != hashes
+        new |= at == len(self.keys)
         raw = data.tobytes()
-        texts = [raw[starts[k] : ends[k]].decode("utf-8", "replace") for k in at[new].tolist()]
-        for i, found in zip(new, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            self.known[hashes[i]] = len(self.bounds) - 1
-            self.ids.append(np.array(found.ids, np.int32))
-            self.bounds.append(self.bounds[-1] + len(self.ids[-1]))
-        self.ids = [np.concatenate(self.ids)]
-        place = np.array([self.known[h] for h in hashes], np.int64)[back]
+        self.learn(at[new], hashes[new], [raw[a:b].decode("utf-8", "replace") for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())])
+        place = self.place[np.searchsorted(self.keys, hashes)][back]
         # The end id is the first thing known; it follows each text's last word.
         last = np.searchsorted(rows, np.arange(len(offsets) - 1), "right")
         place = np.insert(place, last, 0)
-        bounds = np.array(self.bounds)
-        size = bounds[place + 1] - bounds[place]
+        size = np.diff(self.bounds)[place]
         begin = np.cumsum(size) - size
-        ids = self.ids[0][np.repeat(bounds[place] - begin, size) + np.arange(size.sum())]
+        ids = self.ids[np.repeat(self.bounds[place] - begin, size) + np.arange(size.sum())]
         stop = np.append(begin, len(ids))[last + np.arange(len(last)) + 1]
         return ids, np.diff(stop, prepend=0)
 
@@ -138,7 +174,8 @@ def encode(docs: DataFrame, vocabulary: str | None = None, end_id: int = 2, text
     """(key, size, packed): every text's ids and then ``end_id``, as compressed little-endian numbers of 32 bits.
 
     ``vocabulary`` is a tokenizer's definition, by default word_bpe_49k.json in
-    the folder TOKENIZER_DIR.  It must drop white space and join nothing over it.
+    the folder TOKENIZER_DIR.  It must be a byte-level one with word ends that folds
+    case, drops white space and joins nothing over it.
     """
     ship_package(docs.sparkSession)
     with open(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
@@ -179,8 +216,9 @@ def write_token_files(docs: DataFrame, folder: str, key: str = "doc_id", **optio
     def count(batches):
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for size, packed in zip(batch.column(0).to_pylist(), batch.column(1)):
-                found = np.bincount(_unpack(packed.as_py(), size))
+            for i in range(0, len(batch), 1000):
+                part = batch.slice(i, 1000)
+                found = np.bincount(np.concatenate([_unpack(p.as_py(), n) for n, p in zip(part.column(0).to_pylist(), part.column(1))]))
                 total, found = (total, found) if len(total) >= len(found) else (found, total)
                 total[: len(found)] += found
         ids = np.flatnonzero(total)

@@ -60,14 +60,25 @@ def test_blocks_are_read_from_any_checkpoint(n):
         assert 32 * len(stream) < 1.03 * -np.log2(share).sum() + 64 * T.LANES
 
 
+def test_fast_way_gives_the_same_ids():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = T.WordEncoder(file.read(), 2)
+    library, rng = encoder.tokenizer, random.Random(9)
+    known = [library.decode([i]).strip() for i in range(0, 49_406, 7)]
+    words = [w for t in known for w in t.split()] + ["".join(rng.choices("aeinrstßéñжяあ", k=rng.randint(1, 25))) for _ in range(20_000)]
+    words = [w + rng.choice(["", "", ",", ".", "?!"]) for w in words] + ["ΑΣ", "İi", "ﬁn", "e\u0301a", "ǅ", "ªº", "a" * 150]
+    for w in words:
+        assert encoder.word(w) == library.encode(w, add_special_tokens=False).ids, w
+
+
 def test_damage_is_noticed(spark, scratch):
-    docs = spark.createDataFrame([(1, "some words " * 5000)], "doc_id long, text string")
+    docs = spark.createDataFrame([(1, " ".join(made_up_texts(500)[8:]))], "doc_id long, text string")
     path = T.write_token_files(docs, f"{scratch}/files").first().path
     with open(path, "r+b") as file:
         file.seek(40)
         file.write(b"\xff\x00\xff")
     with pytest.raises(ValueError):
-        T.TokenFile(path).read(0, 10_001)
+        T.TokenFile(path).read(0, 5000)
 
 
 def test_no_documents(spark, scratch):
