@@ -131,7 +131,7 @@ class WordEncoder:
     def word(self, word: str) -> list[int]:
         body = word.rstrip(".,;:!?")
         lower = body.lower()
-        if lower.isalpha() and "\u03a3" not in body and len(body) < 100 and is_normalized("NFC", body):
+        if lower.isalpha() and len(body) < 100 and (body.isascii() or "\u03a3" not in body and is_normalized("NFC", body)):
             ids = self.piece(lower.encode() + _WORD_END)
             return ids + self.piece(word[len(body) :].encode() + _WORD_END) if len(body) < len(word) else ids
         return self.tokenizer.encode(word, add_special_tokens=False).ids
@@ -184,7 +184,7 @@ def encode(docs: DataFrame, vocabulary: str | None = None, end_id: int = 2, text
     def run(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         for batch in batches:
-            for first, end, data, offsets in blocks(batch.column(1), 4 << 20):
+            for first, end, data, offsets in blocks(batch.column(1)):
                 ids, sizes = _encoder(definition.value, end_id)(data, offsets)
                 packed = [pa.compress(part.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True) for part in np.split(ids, np.cumsum(sizes)[:-1])]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, end - first), pa.array(sizes), pa.array(packed, pa.binary())], [key, "size", "packed"])
