@@ -28,7 +28,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
 from . import walks as W
+from .overlay import outlines
 
 GK = "gk"
 
@@ -104,23 +106,6 @@ def edge_measures(edges: DataFrame) -> DataFrame:
     )
 
 
-def union_edges(src: DataFrame, by: Sequence[str], geometry: str = "geometry") -> DataFrame:
-    """Boundary edges for input that may overlap: polygons meeting in a way
-    that can hide overlap are split and clipped before cancellation."""
-    from ..plans.editions import suspicious_pairs
-    from ..session import cut_lineage
-    from .union import union_boundary
-
-    rows = cut_lineage(src.withColumn("pid", F.monotonically_increasing_id()))
-    edges = cut_lineage(oriented_edges(rows, by, geometry, carry=["pid"]))
-    ident = edges.select(F.struct(GK, "pid").alias("g_id"), "a", "b")
-    found = suspicious_pairs(ident).filter(F.col("ga.gk") == F.col("gb.gk"))
-    pairs = found.select(F.col("ga.gk").alias(GK), F.col("ga.pid").alias("p"), F.col("gb.pid").alias("q")).unionByName(
-        found.select(F.col("ga.gk").alias(GK), F.col("gb.pid").alias("p"), F.col("ga.pid").alias("q"))
-    )
-    return union_boundary(edges, pairs)
-
-
 def dissolve(df: DataFrame, by: Sequence[str], *, geometry: str = "geometry", dropna: bool = True,
              with_geometry: bool = True, method: str = "coverage") -> DataFrame:
     """Union of each group's geometries with its measures.
@@ -130,18 +115,19 @@ def dissolve(df: DataFrame, by: Sequence[str], *, geometry: str = "geometry", dr
     rows with a null key; otherwise null keys form their own group.  A group
     whose geometries are all null gets an empty list, zero measures and a
     null box.  ``method='coverage'`` (default) expects polygons that do not
-    overlap and share border vertices; ``method='unary'`` also handles
-    overlaps, containment and vertices lying on a neighbour's edge.
+    overlap and share border vertices; ``method='overlay'`` takes any polygons,
+    also ones that overlap, nest, cross themselves or end within another's edge.
     """
     by = list(by)
     src = df.dropna(subset=by) if (dropna and by) else df
     keys = src.select(F.struct(*[F.col(c) for c in by]).alias(GK) if by else F.struct(F.lit(0).alias("all")).alias(GK)).distinct()
     if method == "coverage":
         edges = cancel_shared_edges(oriented_edges(src, by, geometry))
-    elif method == "unary":
-        edges = union_edges(src, by, geometry)
+    elif method == "overlay":
+        gk = F.struct(*[F.col(c) for c in by]).alias(GK) if by else F.struct(F.lit(0).alias("all")).alias(GK)
+        edges = cut_lineage(outlines(src.select(gk, geometry), geometry))
     else:
-        raise ValueError("method must be 'coverage' or 'unary'")
+        raise ValueError("method must be 'coverage' or 'overlay'")
     traced = W.trace(edges)
     stats = W.walk_stats(traced)
     measures = W.group_measures(stats)

@@ -45,9 +45,11 @@ def _systems(edges: DataFrame) -> DataFrame:
     the region's negative walks.
     """
     pinch = edges.groupBy(GK, "a").count().filter(F.col("count") > 1).select(GK).distinct()
-    region = edges.select(GK, F.lit(0).alias("p"), "id", "a", "b")
+    along = [c for c in ("dx", "dy") if c in edges.columns]
+    region = edges.select(GK, F.lit(0).alias("p"), "id", "a", "b", *along)
     comp = edges.join(pinch, GK, "left_semi").select(
-        GK, F.lit(1).alias("p"), (-F.col("id") - 1).alias("id"), F.col("b").alias("a"), F.col("a").alias("b")
+        GK, F.lit(1).alias("p"), (-F.col("id") - 1).alias("id"), F.col("b").alias("a"), F.col("a").alias("b"),
+        *[(-F.col(c)).alias(c) for c in along],
     )
     return region.unionByName(comp)
 
@@ -57,16 +59,18 @@ def _successors(both: DataFrame) -> DataFrame:
 
     At a vertex, an arriving edge continues with the first departing edge
     clockwise from it; the window is per vertex, so it is small and spread
-    over all tasks.
+    over all tasks.  Columns dx and dy, where given, are the exact direction of
+    edges whose vertices may be rounded.
     """
+    dx, dy = (F.col(c) if c in both.columns else F.col(f"b.{c[1]}") - F.col(f"a.{c[1]}") for c in ("dx", "dy"))
     arrivals = both.select(
         GK, "p", F.col("b").alias("v"),
-        F.atan2(F.col("a.y") - F.col("b.y"), F.col("a.x") - F.col("b.x")).alias("ang"),
+        F.atan2(-dy, -dx).alias("ang"),
         F.lit(0).alias("kind"), "id", F.col("a").alias("start"),
     )
     departures = both.select(
         GK, "p", F.col("a").alias("v"),
-        F.atan2(F.col("b.y") - F.col("a.y"), F.col("b.x") - F.col("a.x")).alias("ang"),
+        F.atan2(dy, dx).alias("ang"),
         F.lit(1).alias("kind"), "id", F.col("a").alias("start"),
     )
     ev = arrivals.unionByName(departures)
@@ -208,7 +212,7 @@ def split_at_touching_points(walks: DataFrame) -> DataFrame:
 def walk_rings(traced: DataFrame, p: int) -> DataFrame:
     """(gk, m, ring): each walk of system ``p`` as a closed vertex list from its least edge."""
     pts = traced.filter(F.col("p") == p).groupBy(GK, "m").agg(
-        F.array_sort(F.collect_list(F.struct("rank", F.col("a").alias("pt")))).alias("seq")
+        F.array_sort(F.collect_list(F.struct("rank", F.struct("a.x", "a.y").alias("pt")))).alias("seq")
     )
     ring = F.transform("seq", lambda s: s["pt"])
     return pts.select(GK, "m", F.concat(ring, F.slice(ring, 1, 1)).alias("ring"))

@@ -9,16 +9,19 @@ Sorting happens only here, at the output, where a job promises an order.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .operators.relational import sort_nulls_last
+from .plans import areas as A
 from .plans import boundaries as B
+from .plans import editions as E
 from .plans import layers as L
 from .plans import localities as LOC
 from .plans import portal as P
 from .plans import quality as Q
 from .plans import registers as R
-from .sources.tables import (BOUNDARIES, DISTRICT_LIST, LOCALITY_LIST, MUNICIPALITY_LIST, PORTAL_PAGES,
-                             POSTAL_SHEET, read_table)
+from .sources.tables import (BOUNDARIES, DELIVERY_AREAS, DISTRICT_LIST, FORMER_BOUNDARIES, LOCALITY_LIST, MUNICIPALITY_LIST,
+                             PORTAL_PAGES, POSTAL_SHEET, SURVEY_AREAS, read_table)
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -309,3 +312,26 @@ def boundary_edition_changes(spark: SparkSession, folder: str) -> DataFrame:
 # Every named job defined in this module.
 __all__ = sorted(n for n, v in list(globals().items())
                  if callable(v) and getattr(v, "__module__", "") == __name__ and not n.startswith("_"))
+
+
+# --- overlays --------------------------------------------------------------
+
+def dissolve_overlapping(spark: SparkSession, folder: str) -> DataFrame:
+    """One outline per postal code from delivery areas that were drawn independently."""
+    return sort_nulls_last(A.merged_areas(_t(spark, folder, DELIVERY_AREAS), "postal_code"), ["postal_code"])
+
+
+def layer_vertex_snapping(spark: SparkSession, folder: str) -> DataFrame:
+    """One outline per municipality from surveyed plots, after moving corners to whole metres."""
+    return sort_nulls_last(A.snapped_areas(_t(spark, folder, SURVEY_AREAS), "g_id"), ["g_id"])
+
+
+def municipality_successions(spark: SparkSession, folder: str) -> DataFrame:
+    """Which ground of each former municipality belongs to which current one."""
+    current = _t(spark, folder, BOUNDARIES).filter(F.col("layer") == B.CURRENT_LAYER)
+    return E.municipality_successions(_t(spark, folder, FORMER_BOUNDARIES), current)
+
+
+def raster_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Municipality, postal code and state at the centre of every cell of 250 m."""
+    return A.raster_map(_enriched(spark, folder))

@@ -9,6 +9,9 @@ MUNICIPALITY_LIST = "municipality_list"
 DISTRICT_LIST = "district_list"
 LOCALITY_LIST = "locality_list"
 BOUNDARIES = "boundaries"
+FORMER_BOUNDARIES = "former_boundaries"
+DELIVERY_AREAS = "delivery_areas"
+SURVEY_AREAS = "survey_areas"
 PORTAL_PAGES = "portal_pages"
 
 

@@ -165,22 +165,18 @@ PAIRS = {
 }
 
 
-def test_intersection_area(spark):
-    from grenzwerk.operators.dissolve import boundary_edges
-    from grenzwerk.operators.overlay import intersection_area
-
-    def frame(side):
-        rows = []
-        for name, (a, b, _) in PAIRS.items():
-            for p in (a if side == 0 else b):
-                rows.append((name, [[[{"x": float(x), "y": float(y)} for x, y in r] for r in p]]))
-        return spark.createDataFrame(rows, SCHEMA.replace("case", "pair"))
-
-    ea = boundary_edges(frame(0), ["pair"]).select(F.col("gk.pair").alias("pair"), "a", "b")
-    eb = boundary_edges(frame(1), ["pair"]).select(F.col("gk.pair").alias("pair"), "a", "b")
-    got = {r["pair"]: r["area"] for r in intersection_area(ea, eb).collect()}
+def test_shared_ground(spark):
+    from grenzwerk.operators.overlay import shared_ground
+
+    rows = []
+    for k, (name, (a, b, _)) in enumerate(PAIRS.items()):
+        for side, polys in (("a", a), ("b", b)):
+            # Cases lie far apart, so that one overlay holds them all.
+            rows += [(f"{side} {name}", [[[{"x": x + 1000.0 * k, "y": float(y)} for x, y in r] for r in p]]) for p in polys]
+    got = {tuple(r["labels"]): r["area"] for r in shared_ground(spark.createDataFrame(rows, SCHEMA), "case").collect()}
     for name, (_, _, want) in PAIRS.items():
-        assert got.get(name, 0.0) == pytest.approx(want, abs=1e-9), name
+        assert got.pop((f"a {name}", f"b {name}"), 0.0) == pytest.approx(want, abs=1e-9), name
+    assert all(len(labels) == 1 for labels in got)
 
 
 OVERLAPPING = {
@@ -192,15 +188,15 @@ OVERLAPPING = {
 }
 
 
-def test_unary_union_handles_overlaps(spark):
+def test_overlay_union_handles_overlaps(spark):
     cases = {**CASES, **OVERLAPPING}
-    res = {r["case"]: r for r in dissolve(_frame(spark, cases), ["case"], method="unary").collect()}
+    res = {r["case"]: r for r in dissolve(_frame(spark, cases), ["case"], method="overlay").collect()}
     for name, (_, expected) in cases.items():
         r = res[name]
         assert (r["area"], r["perimeter"], r["parts"], r["holes"]) == tuple(map(float, expected[:2])) + expected[2:], name
 
 
-def test_unary_union_matches_jts_on_random_rectangles(spark):
+def test_overlay_union_matches_jts_on_random_rectangles(spark):
     import random
 
     rnd = random.Random(20230101)
@@ -211,7 +207,7 @@ def test_unary_union_matches_jts_on_random_rectangles(spark):
             x, y = rnd.randint(0, 12), rnd.randint(0, 12)
             polys.append(box(x, y, x + rnd.randint(1, 5), y + rnd.randint(1, 5)))
         groups[f"g{g}"] = (polys, None)
-    res = {r["case"]: r for r in dissolve(_frame(spark, groups), ["case"], method="unary").collect()}
+    res = {r["case"]: r for r in dissolve(_frame(spark, groups), ["case"], method="overlay").collect()}
     for name, (polys, _) in groups.items():
         geoms = [[[[{"x": float(x), "y": float(y)} for x, y in r] for r in p]] for p in polys]
         area, length, parts, holes, xmin, ymax = _jts_measures(_jts_union(spark, geoms))
