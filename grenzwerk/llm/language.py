@@ -136,15 +136,15 @@ def fit_language_model(labelled: DataFrame, text: str = "text", label: str = "la
     The sample is chosen by a hash of the key and text, so it is the same in
     every run.  Rows without text or label are ignored; None if there are no others.
     """
-    usable = labelled.filter(F.col(text).isNotNull() & F.col(label).isNotNull())
+    usable = labelled.select(F.col(label).alias("name"), F.col(text).alias("text"), F.col(key).alias("key")).dropna(subset=["name", "text"])
     # Stored, so that Spark knows its size and need not shuffle texts for a short table.
-    counts = cut_lineage(usable.groupBy(F.col(label).alias("name")).agg(F.count("*").alias("n")))
-    draw = F.pmod(F.xxhash64(key, text), F.lit(1 << 30)) / float(1 << 30)
-    length = F.greatest(F.char_length(text) - TRAIN_BYTES, F.lit(1))
-    at = [F.pmod(F.xxhash64(F.lit(k), key, text), length) + 1 for k in range(4)]
+    counts = cut_lineage(usable.groupBy("name").agg(F.count("*").alias("n")))
+    draw = F.pmod(F.xxhash64("key", "text"), F.lit(1 << 30)) / float(1 << 30)
+    length = F.greatest(F.char_length("text") - TRAIN_BYTES, F.lit(1))
+    at = [F.pmod(F.xxhash64(F.lit(k), "key", "text"), length) + 1 for k in range(4)]
     picked = (
-        usable.join(counts, usable[label] == counts["name"]).filter(draw * F.col("n") < texts_per_language)
-        .select("name", F.explode(F.array(*(F.substring(F.col(text), a.cast("int"), F.lit(TRAIN_BYTES)) for a in at))).alias("window"))
+        usable.join(counts, "name").filter(draw * F.col("n") < texts_per_language)
+        .select("name", F.explode(F.array(*(F.substring(F.col("text"), a.cast("int"), F.lit(TRAIN_BYTES)) for a in at))).alias("window"))
     )
     rows = sorted((r["name"], r["window"].encode()) for r in picked.collect())
     return train([w for _, w in rows], [n for n, _ in rows]) if rows else None

@@ -60,9 +60,9 @@ def cyclic_weights(sizes: DataFrame, weights: tuple[float, ...]) -> DataFrame:
 
 def mixing_plan(
     docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: float = 2.0,
-    text: str = "text", key: str = "doc_id", source: str = "source", seed: int = 17,
+    text: str = "text", key: str = "doc_id", source: str = "source", seed: int = 17, name: str = "mix",
 ) -> DataFrame:
-    """``docs`` with ``mix``, a struct of size, source_size, target and copies, for every row.
+    """``docs`` with ``name``, a struct of size, source_size, target and copies, for every row.
 
     ``copies`` is how often the mix takes the row.  Null texts have size 0; null
     sources are one source; a source without words has rate 0.  Rows with equal
@@ -72,18 +72,18 @@ def mixing_plan(
     sizes = docs.groupBy(F.col(source).alias("source")).agg(F.sum(size).alias("source_size"))
     plan = source_targets(cyclic_weights(sizes, weights), share, most)
     # Stored, so that Spark knows its size and need not shuffle documents for a short table.
-    totals = cut_lineage(plan.select(F.struct("source", "source_size", "target").alias("mix_source")))
-    rate = F.coalesce(F.try_divide(F.col("mix_source.target"), F.col("mix_source.source_size")), F.lit(0.0))
+    totals = cut_lineage(plan.select(F.struct("source", "source_size", "target").alias("mixture: source")))
+    rate = F.coalesce(F.try_divide(F.col("`mixture: source`.target"), F.col("`mixture: source`.source_size")), F.lit(0.0))
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col(key), F.col(text)), F.lit(1 << 40)) / float(1 << 40)
     copies = F.floor(rate) + F.when(draw < rate - F.floor(rate), 1).otherwise(0)
-    joined = docs.join(totals, docs[source].eqNullSafe(totals["mix_source.source"]))
+    joined = docs.join(totals, docs[source].eqNullSafe(F.col("`mixture: source`.source")))
     return joined.withColumn(
-        "mix",
-        F.struct(size.alias("size"), F.col("mix_source.source_size"), F.col("mix_source.target"), copies.cast("long").alias("copies")),
-    ).drop("mix_source")
+        name,
+        F.struct(size.alias("size"), F.col("`mixture: source`.source_size"), F.col("`mixture: source`.target"), copies.cast("long").alias("copies")),
+    ).drop("mixture: source")
 
 
 def mix_sources(docs: DataFrame, **plan) -> DataFrame:
     """The mix itself: every row of ``docs`` as often as ``mixing_plan`` takes it."""
-    taken = mixing_plan(docs, **plan).withColumn("mix", F.explode(F.array_repeat(F.lit(0), F.col("mix.copies").cast("int"))))
-    return taken.select(*docs.columns)
+    taken = mixing_plan(docs, **plan, name="mixture: plan")
+    return taken.select(*docs.columns, F.explode(F.array_repeat(F.lit(0), F.col("`mixture: plan`.copies").cast("int"))).alias("mixture: copy")).drop("mixture: copy")

@@ -27,6 +27,8 @@ from .wordarrays import blocks
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces that one task packs, on average.
 TASK_PIECES = 20_000
+#: Column for the room left in a piece's sequence, while packing.
+FREE = "packing: free"
 
 
 @lru_cache(maxsize=2)
@@ -167,19 +169,19 @@ def pack(pieces: DataFrame, capacity: int = 1024, length: str = "length", most_r
             sequence, offset, free = best_fit(sizes, capacity)
             name = sequence + (turn << 58) + (TaskContext.get().partitionId() << 28)
             out = held.append_column("sequence_id", pa.array(name)).append_column("offset", pa.array(offset))
-            yield from out.append_column("free", pa.array(free[sequence])).combine_chunks().to_batches(max_chunksize=10_000)
+            yield from out.append_column(FREE, pa.array(free[sequence])).combine_chunks().to_batches(max_chunksize=10_000)
 
         return run
 
     def deal(part: DataFrame, n: int, turn: int) -> DataFrame:
         return cut_lineage(
             part.select(*rows.columns).repartition(max(1, -(-n // TASK_PIECES)))
-            .mapInArrow(packer(turn), f"{kind}, sequence_id long, offset long, free long")
+            .mapInArrow(packer(turn), f"{kind}, sequence_id long, offset long, `{FREE}` long")
         )
 
     packed = deal(rows, rows.count(), 0)
-    done = packed.filter("free = 0")
-    rest = packed.filter("free > 0")
+    done = packed.filter(F.col(FREE) == 0)
+    rest = packed.filter(F.col(FREE) > 0)
     for turn in range(1, most_rounds):
         # One row for each length.  The bound holds for all tasks together: each may be at its own, and yet their last sequences fit into fewer.
         sizes = rest.groupBy(length).agg(F.count("*"), F.count(F.when(F.col("offset") == 0, 1))).collect()
@@ -190,5 +192,5 @@ def pack(pieces: DataFrame, capacity: int = 1024, length: str = "length", most_r
         again = deal(rest, int(times.sum()), turn)
         if again.filter("offset = 0").count() >= sequences:
             break
-        done, rest = done.unionByName(again.filter("free = 0")), again.filter("free > 0")
-    return done.unionByName(rest).drop("free")
+        done, rest = done.unionByName(again.filter(F.col(FREE) == 0)), again.filter(F.col(FREE) > 0)
+    return done.unionByName(rest).drop(FREE)

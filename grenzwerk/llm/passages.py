@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import ship_package
+from ..session import cut_lineage, ship_package
 from .wordarrays import blocks, mix, prefix_sums, span_hashes, words
 
 #: A chunk ends after a word with a chance of CUT in 256.
@@ -22,6 +22,10 @@ CUT = 51
 WINDOW = 16
 #: Words of the longest line whose repetition gets cuts of its own, and how many words must repeat.
 LONGEST_LINE, LEAST_REPEATED = 30, 20
+#: Chunk rows with a digest that has one in FREQUENT of all repeated ones, or more, are not shuffled by it.
+FREQUENT = 1000
+#: Numbers in the columns of chunk rows: the upper and the lower half of each.
+UNPACKED = {"place": ("word", "start"), "extent": ("n_words", "size"), "around": ("before", "after")}
 _GEAR = np.random.default_rng(31).integers(0, 2**32, 256, dtype=np.uint32)
 
 
@@ -54,18 +58,20 @@ def _line_cuts(hashes: np.ndarray, rows: np.ndarray, cuts: np.ndarray) -> np.nda
     return np.concatenate(found)
 
 
-def text_chunks(docs: DataFrame, alone: int = 12, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """Every two neighbouring chunks of every text: (key, text_hash, digest, start, size, word, n_words, before, after).
+def text_chunks(docs: DataFrame, alone: int = 12, most: int = 50, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """Every two neighbouring chunks of every text: (key, text_hash, digest, place, extent, around).
+
+    These hold two numbers each, see ``UNPACKED``: (word, start), (n_words, size) and (before, after).
 
     Chunks of at least ``alone`` words also have a row of their own.  ``start``
     and ``size`` count code points, and a chunk reaches up to the next one's
     start.  ``word`` is the first word's number.  ``before`` and ``after`` are
     the words of the chunks beside: a repeated passage that holds this row's
-    chunks but neither neighbour as a whole has fewer than these more.  Numbers
-    are small, as rows are many and get shuffled.
+    chunks but neither neighbour as a whole has fewer than these more; ``most`` is
+    the highest number given.  Numbers are paired, as rows are many and get shuffled.
     """
     ship_package(docs.sparkSession)
-    names = ["text_hash", "digest", "start", "size", "word", "n_words", "before", "after"]
+    names = ["text_hash", "digest", "place", "extent", "around"]
 
     def cut(batches):
         for batch in batches:
@@ -94,16 +100,22 @@ def text_chunks(docs: DataFrame, alone: int = 12, text: str = "text", key: str =
                 after = np.where(same_next[j], np.append(count, 0)[j + 1], 0)
                 before = np.where((i > 0) & same_next[i - 1], count[i - 1], 0)
                 take = pa.array(first + row[i])
-                small = [begin[i], stop[j] - begin[i], a[i] - row_first[a[i]], b[j] + 1 - a[i], before, after]
+                pairs = (a[i] - row_first[a[i]], begin[i]), (b[j] + 1 - a[i], stop[j] - begin[i]), (np.minimum(before, most), np.minimum(after, most))
                 columns = [batch.column(0).take(take), batch.column(1).take(take), pa.array(digest.view(np.int64))]
-                out = pa.RecordBatch.from_arrays(columns + [pa.array(x.astype(np.int32)) for x in small], [key, *names])
+                out = pa.RecordBatch.from_arrays(columns + [pa.array(high.astype(np.int64) << 32 | low) for high, low in pairs], [key, *names])
                 yield from (out.slice(k, 50_000) for k in range(0, len(i), 50_000))
 
     kind = dict(docs.dtypes)[key]
-    schema = f"`{key}` {kind}, text_hash int, digest long, " + ", ".join(f"{n} int" for n in names[2:])
+    schema = f"`{key}` {kind}, text_hash int, " + ", ".join(f"{n} long" for n in names[1:])
     return docs.select(key, F.hash(text).alias("text_hash"), F.col(text).cast("string")).mapInArrow(cut, schema)
 
 
+def unpacked(chunks: DataFrame) -> DataFrame:
+    """Chunk rows with a column for each number."""
+    halves = ">> 32", "& 2147483647"
+    return chunks.select("*", *[F.expr(f"int({c} {half})").alias(n) for c, names in UNPACKED.items() for n, half in zip(names, halves)]).drop(*UNPACKED)
+
+
 def repeated_passages(
     docs: DataFrame, min_words: int = 50, sure_words: int = 12, text: str = "text", key: str = "doc_id"
 ) -> DataFrame:
@@ -120,12 +132,20 @@ def repeated_passages(
     one document and rows without a key are left alone; null and empty texts
     have no passages.  Repeated rows have their passages reported once.
     """
-    chunks = text_chunks(docs, sure_words, text, key)
-    first = (
-        chunks.groupBy("digest").agg(F.min(key).alias("first_key"), F.max(key).alias("last_key"))
+    chunks = text_chunks(docs, sure_words, min_words, text, key)
+    first = cut_lineage(
+        chunks.groupBy("digest").agg(F.min(key).alias("first_key"), F.max(key).alias("last_key"), F.count("*").alias("n"))
         .filter("first_key < last_key").drop("last_key")
     )
-    again = chunks.join(first, "digest").filter(F.col(key) > F.col("first_key"))
+    total = first.agg(F.sum("n")).first()[0] or 0
+    # At most FREQUENT digests are; their rows would all go to one task.
+    frequent = first.filter(F.col("n") * FREQUENT >= total).select("digest", F.col("first_key").alias("known_key"))
+    told = chunks.join(F.broadcast(frequent), "digest", "left")
+    told = told.withColumn("digest", F.when(F.col("known_key").isNull(), F.col("digest")).otherwise(F.xxhash64(key, "place")))
+    again = (
+        told.join(first.drop("n"), "digest", "left").withColumn("first_key", F.coalesce("known_key", "first_key")).filter(F.col(key) > F.col("first_key"))
+    )
+    again = unpacked(again)
     end = F.col("word") + F.col("n_words")
     order = Window.partitionBy(key, "text_hash").orderBy("word")
     before = F.max(end).over(order.rowsBetween(Window.unboundedPreceding, -1))
@@ -150,16 +170,16 @@ def drop_repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_
     """
     spans = (
         repeated_passages(docs, text=text, key=key, **limits)
-        .groupBy(F.col(key).alias("span_key"), F.col("text_hash").alias("span_hash"))
-        .agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("repeated spans"))
+        .groupBy(F.col(key).alias("passages: key"), F.col("text_hash").alias("passages: hash"))
+        .agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("passages: spans"))
     )
-    span = F.col("`repeated spans`")
+    span = F.col("`passages: spans`")
     pieces = F.transform(
         F.concat(span, F.array(F.struct(F.char_length(text).alias("start"), F.char_length(text).alias("stop")))),
         lambda s, i: F.substring(F.col(text), F.when(i == 0, 0).otherwise(F.get(span, i - 1)["stop"]) + 1, s["start"] - F.when(i == 0, 0).otherwise(F.get(span, i - 1)["stop"])),
     )
     left = F.concat_ws("", pieces)
-    joined = docs.join(spans, (docs[key] == spans["span_key"]) & (F.hash(docs[text]) == spans["span_hash"]), "left")
+    joined = docs.join(spans, (docs[key] == spans["passages: key"]) & (F.hash(docs[text]) == spans["passages: hash"]), "left")
     return (
         joined.withColumn(text, F.when(span.isNull(), F.col(text)).otherwise(left))
         .filter(span.isNull() | F.col(text).rlike(r"[^ \t\n\x0B\f\r]")).select(*docs.columns)

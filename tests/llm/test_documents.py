@@ -252,7 +252,7 @@ def test_passages_that_repeat_one_line(spark):
 
 def test_pieces_of_many_documents_are_no_passage(spark):
     whole = prose(7, 150)
-    starts = sorted({r.start for r in passages.text_chunks(frame(spark, [whole])).collect()})
+    starts = sorted({r.start for r in passages.unpacked(passages.text_chunks(frame(spark, [whole]))).collect()})
     # Each earlier text has one chunk, and before it just the bytes that decide on the cut.
     texts = [prose(100 + i, 20) + " " + whole[max(0, a - 1 - passages.WINDOW) : b] + prose(200 + i, 20) for i, (a, b) in enumerate(zip(starts, starts[1:]))]
     assert passages.repeated_passages(frame(spark, [*texts, whole])).count() == 0
@@ -332,3 +332,18 @@ def test_wrapped_license_notices(spark, width):
 ])
 def test_empty_tables(spark, operator):
     assert operator(frame(spark, ["x"]).filter("doc_id > 5")).count() == 0
+
+
+def test_extra_columns_keep_their_values(spark):
+    """Every stage, on a table whose other columns have names that operators use for themselves."""
+    extra = ["name", "n", "mix", "mix_source", "span_key", "span_hash", "free", "size", "place", "digest", "first_key", "known_key", "label", "target"]
+    texts = [prose(i, 80) for i in range(12)] + [None, "", prose(3, 80)]
+    rows = [(i, t, "en", "s", 1, *(f"{c}{i}" for c in extra)) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"{c} string" for c in extra))
+    for name, stage in corpus_pipeline.STAGES:
+        out = stage(spark, docs, "")
+        if name == "sequence packing":
+            out = packing.pack(docs.select("*", F.lit(5).cast("long").alias("length")))
+        kept = out.select("doc_id", *extra).collect()
+        assert kept and all(r[c] == f"{c}{r.doc_id}" for r in kept for c in extra), name
+        assert len(set(out.columns)) == len(out.columns)
