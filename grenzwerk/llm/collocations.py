@@ -31,7 +31,7 @@ DICTIONARY, TOP, SPREAD = 1 << 20, 64, 32
 def _word_keys(batch: pa.RecordBatch):
     """(first row, bytes, starts, ends, keys, pieces) of a batch's words; keys differ by language and word."""
     seeds = batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64)
-    for first, _, data, offsets in blocks(batch.column(1), 4 << 20):
+    for first, _, data, offsets in blocks(batch.column(1)):
         starts, ends, rows = words(data, offsets, _BETWEEN)
         if len(starts):
             keys = mix(span_hashes(prefix_sums(data, fold_case=True), starts, ends) ^ seeds[first + rows])
