@@ -335,3 +335,8 @@ def municipality_successions(spark: SparkSession, folder: str) -> DataFrame:
 def raster_map(spark: SparkSession, folder: str) -> DataFrame:
     """Municipality, postal code and state at the centre of every cell of 250 m."""
     return A.raster_map(_enriched(spark, folder))
+
+
+def simplified_municipalities(spark: SparkSession, folder: str) -> DataFrame:
+    """Municipality outlines for maps: fewer vertices, within 50 m, and the same borders for neighbours."""
+    return sort_nulls_last(A.simplified_municipalities(_t(spark, folder, BOUNDARIES)), ["g_id"])
