@@ -13,31 +13,37 @@ from functools import reduce
 from operator import or_
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "unknown"
 #: Notices that are in common use, by family.
 TEMPLATES = {
     "MIT": (
+        "MIT License", "SPDX-License-Identifier: MIT",
         "Released under the MIT License",
         "This project is licensed under the terms of the MIT license",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction",
     ),
     "Apache-2.0": (
+        "Apache License, Version 2.0", "SPDX-License-Identifier: Apache-2.0",
         "Licensed under the Apache License, Version 2.0",
         "you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     ),
     "GPL": (
+        "GNU General Public License", "SPDX-License-Identifier: GPL-2.0-only", "SPDX-License-Identifier: GPL-2.0-or-later",
+        "SPDX-License-Identifier: GPL-3.0-only", "SPDX-License-Identifier: GPL-3.0-or-later",
         "This work is licensed under the GNU General Public License, version 3",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
         "Released under the GNU GPL v3",
     ),
     "BSD": (
+        "BSD License", "SPDX-License-Identifier: BSD-2-Clause", "SPDX-License-Identifier: BSD-3-Clause",
         "Released under the BSD License",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     ),
     "MPL-2.0": (
+        "Mozilla Public License, Version 2.0", "SPDX-License-Identifier: MPL-2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
         "Licensed under the Mozilla Public License 2.0",
     ),
@@ -46,6 +52,21 @@ TEMPLATES = {
     "CC-BY-NC": ("Licensed under CC BY-NC 4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
     "CC0": ("Released under CC0 1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"),
 }
+#: Notices of licences that have no family of their own here.
+FOREIGN = (
+    "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+    "This is free and unencumbered software released into the public domain", "Released under the Unlicense",
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    "Released under the ISC License", "Licensed under the terms of the zlib license",
+    "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely",
+    "Distributed under the Boost Software License, Version 1.0",
+    "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license",
+    "Licensed under the Academic Free License version 3.0", "This project is licensed under the terms of the Artistic License 2.0",
+    "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+    "Released under the GNU LGPL v3", "Released under the GNU AGPL v3", "This work is licensed under the GNU Free Documentation License, version 1.3",
+    "Licensed under the European Union Public Licence, version 1.2", "SPDX-License-Identifier: ISC", "SPDX-License-Identifier: LGPL-3.0-only",
+)
 #: A notice holds at least one of these, in any case.
 MARKS = ("licen", "copyright", "permission", "redistribut", "gpl", "cc0")
 #: Sentences that share words with notices but are none.
@@ -76,7 +97,14 @@ def term_array(words: Column) -> Column:
     return F.array_distinct(F.concat(words, pairs))
 
 
-def train(templates=TEMPLATES, ordinary=ORDINARY, steps: int = 600, seed: int = 9) -> tuple[list[str], dict[str, np.ndarray], np.ndarray, float]:
+def own_terms(templates=TEMPLATES, others=FOREIGN + ORDINARY) -> dict[str, list[str]]:
+    """The features of each template that name its family: no other family's templates and none of ``others`` have them."""
+    used = {f: {t for text in texts for t in terms(text)} for f, texts in templates.items()}
+    strange = {t for text in others for t in terms(text)}
+    return {text: [t for t in terms(text) if t not in strange and not any(t in u for g, u in used.items() if g != f)] for f, texts in templates.items() for text in texts}
+
+
+def train(templates=TEMPLATES, ordinary=FOREIGN + ORDINARY, steps: int = 600, seed: int = 9) -> tuple[list[str], dict[str, np.ndarray], np.ndarray, float]:
     """(families, weights by feature, bias, temperature) of a sparse multinomial logistic regression.
 
     Notices are also shown with words left out, and pieces of them too short to
@@ -178,22 +206,33 @@ def _windows(docs: DataFrame, most_words: int) -> DataFrame:
 
 
 def _apart(found: DataFrame) -> DataFrame:
-    """Of runs that overlap, single lines first, then the one that is most like a template, and of these the shortest."""
-    order = F.struct((F.col("n_lines") > 1).alias("several"), (-F.col("similarity")).alias("unlike"), "n_lines", "paragraph", "notice", "license", "chance", "similarity")
+    """Of runs that overlap, single lines first, then the one that is most like a template, and of these the shortest.
+
+    Single lines never overlap, and drop all longer runs that hold one.  What
+    is left is compared only within stretches of overlapping runs.
+    """
+    order = F.struct((-F.col("similarity")).alias("unlike"), "n_lines", "paragraph", "notice", "license", "chance", "similarity")
+    single = F.col("n_lines") == 1
+    below = Window.partitionBy("row").orderBy(F.desc("paragraph")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    above = Window.partitionBy("row").orderBy("paragraph", "n_lines", "notice")
+    end = F.col("paragraph") + F.col("n_lines")
+    free = found.withColumn("next", F.min(F.when(single, F.col("paragraph"))).over(below)).filter(single | F.col("next").isNull() | (F.col("next") >= end))
+    starts = F.col("paragraph") >= F.coalesce(F.max(end).over(above.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    stretches = free.withColumn("starts", starts.cast("int")).withColumn("stretch", F.sum("starts").over(above.rowsBetween(Window.unboundedPreceding, 0)))
 
     def take(taken, new):
         meets = F.exists(taken, lambda t: (t["paragraph"] < new["paragraph"] + new["n_lines"]) & (new["paragraph"] < t["paragraph"] + t["n_lines"]))
         return F.when(meets, taken).otherwise(F.concat(taken, F.array(new)))
 
     return (
-        found.groupBy("row").agg(F.first("key").alias("key"), F.sort_array(F.collect_list(order)).alias("runs"))
+        stretches.groupBy("row", "stretch").agg(F.first("key").alias("key"), F.sort_array(F.collect_list(order)).alias("runs"))
         .select("key", F.explode(F.aggregate("runs", F.filter("runs", lambda x: F.lit(False)), take)).alias("run")).select("key", "run.*")
     )
 
 
 def license_notices(
     docs: DataFrame, text: str = "text", key: str = "doc_id", min_chance: float = 0.5, min_share: float = 0.6,
-    templates=TEMPLATES, ordinary=ORDINARY,
+    templates=TEMPLATES, ordinary=FOREIGN + ORDINARY,
 ) -> DataFrame:
     """Licence notices in texts: (key, paragraph, notice, license, chance, similarity).
 
@@ -201,18 +240,21 @@ def license_notices(
     ``paragraph`` is its first line, numbered from 0.  Only lines with any of
     MARKS, and those around them, are scored.  The family is the most likely one;
     it must be at least ``min_chance`` likely, not unknown, and the notice must
-    hold ``min_share`` of the features of one of its templates.  Null and empty
+    hold ``min_share`` of the features of one of its templates, and half of those
+    that name the family.  ``ordinary`` texts, notices of other licences among
+    them, teach what is unknown.  Null and empty
     texts have no notices; repeated rows are reported as often as they occur.
     """
     families, weights, bias, temperature = train(templates, ordinary)
     weight = F.create_map(*(x for f, w in weights.items() for x in (F.lit(f), F.array(*map(F.lit, w.tolist())))))
-    known = F.array(*(F.struct(F.lit(name).alias("family"), F.array(*map(F.lit, terms(t))).alias("terms")) for name, f in templates.items() for t in f))
+    own = own_terms(templates, ordinary)
+    known = F.array(*(F.struct(F.lit(name).alias("family"), F.array(*map(F.lit, terms(t))).alias("terms"), F.array(*map(F.lit, own[t])).cast("array<string>").alias("own")) for name, f in templates.items() for t in f))
     found = F.filter(F.transform("terms", lambda f: F.try_element_at(weight, f)), lambda w: w.isNotNull())
     score = [(F.aggregate(F.transform("found", _at(k)), F.lit(float(bias[k])), lambda total, w: total + w)) / temperature for k in range(len(families))]
     best = F.array_max(F.array(*(F.struct(F.col("scores")[k].alias("score"), F.lit(name).alias("license")) for k, name in enumerate(families))))
     resembled = F.transform(
         F.filter(known, lambda t: t["family"] == F.col("best.license")),
-        lambda t: F.size(F.array_intersect(F.col("terms"), t["terms"])) / F.size(t["terms"]),
+        lambda t: F.when(2 * F.size(F.array_intersect(F.col("terms"), t["own"])) >= F.size(t["own"]), F.size(F.array_intersect(F.col("terms"), t["terms"])) / F.size(t["terms"])).otherwise(0.0),
     )
     longest = max(len(t.split()) for f in templates.values() for t in f)
     marked = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text")).filter(_marked(F.col("text")))

@@ -317,6 +317,30 @@ def test_license_notices(spark):
     assert got == {(0, 1, "MIT"), (1, 0, "CC-BY-NC"), (3, 0, "Apache-2.0"), (8, 0, "GPL")}
 
 
+def test_notices_that_training_has_not_seen(spark):
+    known = {
+        "This library is distributed under the MIT license": "MIT", "MIT License": "MIT", "// SPDX-License-Identifier: Apache-2.0": "Apache-2.0",
+        "The code is licensed under the Apache License, Version 2.0": "Apache-2.0", "All scripts are released under the BSD license": "BSD",
+        "Published under the GNU General Public License, version 2": "GPL", "Texts are licensed under CC BY-SA 4.0": "CC-BY-SA",
+        "The source is under the Mozilla Public License, version 2.0": "MPL-2.0", "The data are licensed under CC BY 4.0": "CC-BY",
+    }
+    foreign = [
+        "Released under the Open Software License", "This project is licensed under the terms of the WTFPL license", "Licensed under the CDDL, version 1.0",
+        "This work is licensed under the Python Software Foundation License, version 2", "This font is licensed under the SIL Open Font License, Version 1.1",
+        "You can redistribute it under the terms of the Microsoft Public License", "Licensed under the Eclipse Public License, Version 1.0",
+        "This is licensed under the GNU Lesser General Public License, version 2.1", "Released under the GNU Affero General Public License, version 3",
+        "Licensed under the Academic Free License", "SPDX-License-Identifier: Zlib", "Permission to copy and use this software without fee is hereby granted",
+    ]
+    got = {r.doc_id: r.license for r in licenses.license_notices(frame(spark, [*known, *foreign])).collect()}
+    assert got == dict(enumerate(known.values()))
+
+
+def test_many_notices_in_one_text(spark):
+    lines = ["Released under the MIT License", "Licensed under CC BY 4.0", "a line of its own"] * 1000
+    got = licenses.license_notices(frame(spark, ["\n".join(lines)])).collect()
+    assert sorted((r.paragraph, r.license) for r in got) == [(i, "MIT" if i % 3 == 0 else "CC-BY") for i in range(3000) if i % 3 < 2]
+
+
 @pytest.mark.parametrize("width", [12, 40, 72, 80])
 def test_wrapped_license_notices(spark, width):
     long = {f: max(t, key=len) for f, t in licenses.TEMPLATES.items() if f in ("MIT", "BSD", "GPL")}
