@@ -21,6 +21,10 @@ from .wordarrays import blocks, prefix_sums, span_hashes, words
 #: Put before every word, as in the vocabulary.
 MARK = "▁".encode()
 BLOCK_BYTES = 4 << 20
+#: Words of more bytes are counted on their own: they share no prefix worth a level of the trie for each byte.
+LONG = 512
+#: Bytes of a long word whose pieces are looked up at once.
+STRETCH = 1 << 20
 
 
 def piece_scores(model: bytes) -> dict[bytes, float]:
@@ -47,17 +51,59 @@ def _lookup(model: bytes):
     return hashes[order], np.array(list(scores.values()))[order], maybe, max(map(len, scores))
 
 
+def _pieces(total: np.ndarray, starts: np.ndarray, ends: np.ndarray, table) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the spans are pieces, and their scores."""
+    hashes, scores, maybe, _ = table
+    h = span_hashes(total, starts, ends)
+    hit = np.flatnonzero(maybe[h & np.uint64((1 << 22) - 1)])
+    at = np.minimum(np.searchsorted(hashes, h[hit]), len(hashes) - 1)
+    true = hashes[at] == h[hit]
+    return hit[true], scores[at[true]]
+
+
+def long_count(total: np.ndarray, start: int, end: int, table) -> int:
+    """The same as ``trie_counts`` for one long span: pieces are looked up at many places at once, then places are taken in turn."""
+    _, scores, _, longest = table
+    byte_score = float(scores.min() - 10)
+    best, tokens = [0.0], [0]  # of the last places, up to the current one
+    for first in range(start, end, STRETCH):
+        last = min(first + STRETCH, end)
+        found = []
+        for size in range(1, min(longest, last - start) + 1):
+            stops = np.arange(max(first + 1, start + size), last + 1)
+            hit, score = _pieces(total, stops - size, stops, table)
+            found.append((stops[hit], np.full(len(hit), size), score))
+        stops, sizes, score = (np.concatenate(x) for x in zip(*found))
+        order = np.argsort(stops, kind="stable")  # shorter pieces first
+        hits = zip(sizes[order].tolist(), score[order].tolist())
+        for n in np.bincount(stops - first, minlength=last - first + 1)[1:].tolist():
+            top, count = best[-1] + byte_score, tokens[-1] + 1
+            for _ in range(n):
+                size, gain = next(hits)
+                if best[-size] + gain >= top:
+                    top, count = best[-size] + gain, tokens[-size] + 1
+            best.append(top)
+            tokens.append(count)
+        best, tokens = best[-longest:], tokens[-longest:]
+    return tokens[-1]
+
+
 def trie_counts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, table) -> np.ndarray:
     """Tokens in the best segmentation of each byte span, which must differ from each other.
 
     A byte that no piece covers is a token of its own, scored below any piece.
     Of equally good segmentations, the one with the longer last piece counts.
     """
-    hashes, scores, maybe, longest = table
+    _, scores, _, longest = table
     byte_score = scores.min() - 10
+    total = prefix_sums(data)
+    if (long := ends - starts > LONG).any():
+        out = np.zeros(len(starts), np.int64)
+        out[long] = [long_count(total, a, b, table) for a, b in zip(starts[long].tolist(), ends[long].tolist())]
+        out[~long] = trie_counts(data, starts[~long], ends[~long], table)
+        return out
     order = np.argsort(starts - ends, kind="stable")
     starts, length = starts[order], (starts - ends)[order]  # lengths are negative, so in ascending order
-    total = prefix_sums(data)
     out = np.zeros(len(starts), np.int64)
     node = np.zeros(len(starts), np.int64)  # of each span, longest first, on the current level
     level = [(node, np.zeros(1), np.zeros(1, np.int64))]  # spans' nodes, best scores, tokens
@@ -68,14 +114,10 @@ def trie_counts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, table) -
         up, score, tokens = level[-1]
         best, count = score[up[sample]] + byte_score, tokens[up[sample]] + 1
         for size in range(1, min(longest, depth) + 1):
-            h = span_hashes(total, end - size, end)
-            hit = np.flatnonzero(maybe[h & np.uint64((1 << 22) - 1)])
-            at = np.minimum(np.searchsorted(hashes, h[hit]), len(hashes) - 1)
-            true = hashes[at] == h[hit]
-            hit, at = hit[true], at[true]
+            hit, gain = _pieces(total, end - size, end, table)
             up, score, tokens = level[-size]
             back = up[sample[hit]]
-            new = score[back] + scores[at]
+            new = score[back] + gain
             better = new >= best[hit]
             hit, back = hit[better], back[better]
             best[hit], count[hit] = new[better], tokens[back] + 1

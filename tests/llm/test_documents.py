@@ -182,6 +182,23 @@ def test_token_counts(odd):
     assert Counter(map(tuple, got)) == expected
 
 
+def test_tokens_of_long_words(monkeypatch):
+    """Words without spaces are counted alike on both ways, over borders of stretches too."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        table = tokencount._lookup(file.read())
+    rng = np.random.default_rng(3)
+    made = [prose(k, 150).replace(" ", "") for k in range(3)] + ["".join(map(chr, rng.integers(0x4E00, 0x9FA5, 300))), "aaaa" * 200, "+/9" * 200]
+    data = "".join(made).encode()
+    ends = np.cumsum([len(t.encode()) for t in made])
+    spans = np.frombuffer(data, np.uint8), np.append(0, ends[:-1]), ends, table
+    monkeypatch.setattr(tokencount, "LONG", 10**9)
+    whole = tokencount.trie_counts(*spans).tolist()
+    monkeypatch.setattr(tokencount, "LONG", 512)
+    for stretch in (1 << 20, 100, 7):
+        monkeypatch.setattr(tokencount, "STRETCH", stretch)
+        assert tokencount.trie_counts(*spans).tolist() == whole
+
+
 def test_packing(spark):
     texts = odd_texts() + [prose(i, 7 * i) for i in range(120)]
     rows = packing.pack(packing.token_pieces(frame(spark, texts))).collect()
