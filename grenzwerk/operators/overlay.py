@@ -16,8 +16,10 @@ from __future__ import annotations
 
 import math
 import pickle
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage, ship_package
@@ -26,18 +28,26 @@ from . import plane
 GK = "gk"
 #: Edges that a square should have, and how many more it may have before it is divided.
 EDGES, CROWDED = 4000, 4
+#: Points that one task looks up in a square.
+POINTS = 20_000
+#: Whole numbers in a metre for coordinates with up to two decimals, and for others.
+CENTS, FINE = 100, 10**11
 POINT = "struct<x:double,y:double,k:bigint>"
 
 
-def _measure(df: DataFrame, geometry: str) -> tuple[int, int]:
+def _in_cents(*values: Column) -> Column:
+    """Whether all values have two decimals or fewer."""
+    return reduce(and_, (F.round(v * 100) / 100 == v for v in values))
+
+
+def _measure(df: DataFrame, geometry: str, least: int = CENTS) -> tuple[int, int]:
     """(units in a metre, size of squares in half units) that suit the polygons."""
     points = F.filter(F.flatten(F.flatten(geometry)), lambda p: p["x"].isNotNull() & p["y"].isNotNull())
-    cents = lambda v: F.round(v * 100) / 100 == v
     stats = df.select(points.alias("p")).filter(F.size("p") > 0).agg(
-        F.min(F.forall("p", lambda p: cents(p["x"]) & cents(p["y"])).cast("int")).alias("cents"), F.avg(F.size("p")).alias("n"),
+        F.min(F.forall("p", lambda p: _in_cents(p["x"], p["y"])).cast("int")).alias("cents"), F.avg(F.size("p")).alias("n"),
         F.avg(F.greatest(*[F.array_max(F.transform("p", lambda p: p[c])) - F.array_min(F.transform("p", lambda p: p[c])) for c in "xy"])).alias("extent"),
     ).first()
-    units = 10**11 if stats["cents"] == 0 else 100
+    units = FINE if stats["cents"] == 0 else least
     extent = 2 * units * (stats["extent"] or 0) * math.sqrt(EDGES / max(4, stats["n"] or 4))
     return units, 1 << max(2, math.ceil(math.log2(extent or 4)))
 
@@ -61,16 +71,17 @@ def _cell(square: plane.Square, rings: int) -> tuple:
     return size, (x - 1) // size, (y - 1) // size, len(edges), pickle.dumps((corner, edges, rings))
 
 
-def squares(df: DataFrame, geometry: str = "geometry") -> tuple[DataFrame, int]:
+def squares(df: DataFrame, geometry: str = "geometry", least: int = CENTS) -> tuple[DataFrame, int]:
     """(rows, units): a row for each polygon and square, with all other columns of ``df``.
 
     Null geometries, polygons, rings and corners are skipped.  A ring encloses the
     points that it winds around an odd number of times, so its direction does
-    not matter, and one that has collapsed to a line encloses nothing.
+    not matter, and one that has collapsed to a line encloses nothing.  There are
+    at least ``least`` units in a metre.
     """
     ship_package(df.sparkSession)
     src = df.filter(F.col(geometry).isNotNull())
-    units, size = _measure(src, geometry)
+    units, size = _measure(src, geometry, least)
     carried = [c for c in df.columns if c != geometry]
 
     def deal(batches):
@@ -305,3 +316,55 @@ def raster(df: DataFrame, label: str, cell: int, geometry: str = "geometry") ->
         return pa.table({"col": pa.array(cols, pa.int64()), "row": pa.array(rows, pa.int64()), "label": pa.array(labels, pa.string())})
 
     return dealt.groupBy("size", "i", "j").applyInArrow(scan, "col long, row long, label string")
+
+
+def locate(points: DataFrame, shapes: DataFrame, label: str, geometry: str = "geometry") -> DataFrame:
+    """(x, y, label) for every different point of ``points``: the polygons that hold it, borders included.
+
+    Of several labels the least in byte order counts; it is null where there is
+    no polygon.  Points without x or y are left out.  A square that many points
+    lie in is looked up by several tasks.
+    """
+    points = cut_lineage(points.filter(F.col("x").isNotNull() & F.col("y").isNotNull()).select("x", "y").distinct())
+    coarse = points.agg(F.min(_in_cents(F.col("x"), F.col("y")).cast("int"))).first()[0]
+    dealt, units = squares(shapes.select(F.col(label).alias("label"), geometry), geometry, FINE if coarse == 0 else CENTS)
+    square = ["size", "i", "j"]
+    # Sizes are powers of two, so there are few.  A point lies in one square that is there, of any size.
+    sizes = [r["size"] for r in dealt.select("size").distinct().collect()]
+    whole = points.select("x", "y", *((2 * F.round(F.col(c) * units).cast("long")).alias(f"whole_{c}") for c in "xy"))
+    around = [
+        F.struct(F.lit(s).cast("long").alias("size"), *(F.shiftright(F.col(f"whole_{c}") - 1, s.bit_length() - 1).alias(n) for c, n in zip("xy", "ij")))
+        for s in sizes
+    ]
+    if not around:
+        return points.withColumn("label", F.lit(None).cast("string"))
+    placed = whole.select("*", F.explode(F.array(*around)).alias("square")).select("x", "y", "whole_x", "whole_y", "square.*")
+    shares = placed.groupBy(*square).agg(F.ceil(F.count("*") / POINTS).alias("shares")).join(dealt.select(*square).distinct(), square, "left_semi")
+    shares = cut_lineage(shares)
+    keys = [*square, "share"]
+    held = dealt.join(shares, square).select(*square, "held", "label", F.explode(F.expr("sequence(0L, shares - 1)")).alias("share"))
+    asked = placed.join(shares, square).select("x", "y", "whole_x", "whole_y", *square, F.expr("pmod(xxhash64(x, y), shares)").alias("share"))
+    # Both sides come from the same table of shares; new names keep their keys apart.
+    asked = asked.withColumnsRenamed({k: f"at_{k}" for k in keys})
+
+    def find(polygons, asked):
+        import numpy as np
+        import pyarrow as pa
+
+        taken, labels = [], []
+        if polygons.num_rows and asked.num_rows:
+            cover = Cover(*(polygons.column(c)[0].as_py() for c in square), polygons.column("held").to_pylist(), polygons.column("label").to_pylist())
+            xs, ys = (asked.column(c).to_numpy() for c in ("whole_x", "whole_y"))
+            for leaf in plane.leaves(cover.square):
+                x0, y0, extent = leaf[:3]
+                for at in np.flatnonzero((xs >= x0) & (xs < x0 + extent) & (ys >= y0) & (ys < y0 + extent)).tolist():
+                    inside, on = plane.place_mask(leaf, int(xs[at]), int(ys[at]))
+                    found = cover(inside) | cover.beside(inside, on) if on else cover(inside)
+                    if found:
+                        taken.append(at)
+                        labels.append(min(found, key=str.encode))
+        at = pa.array(taken, pa.int64())
+        return pa.table({"x": asked.column("x").take(at), "y": asked.column("y").take(at), "label": pa.array(labels, pa.string())})
+
+    found = held.groupBy(*keys).cogroup(asked.groupBy(*(f"at_{k}" for k in keys))).applyInArrow(find, "x double, y double, label string")
+    return points.join(found, ["x", "y"], "left")

@@ -340,3 +340,8 @@ def raster_map(spark: SparkSession, folder: str) -> DataFrame:
 def simplified_municipalities(spark: SparkSession, folder: str) -> DataFrame:
     """Municipality outlines for maps: fewer vertices, within 50 m, and the same borders for neighbours."""
     return sort_nulls_last(A.simplified_municipalities(_t(spark, folder, BOUNDARIES)), ["g_id"])
+
+
+def locate_coordinates(spark: SparkSession, folder: str) -> DataFrame:
+    """Municipality, postal code and state at every corner of the surveyed plots."""
+    return A.locate_coordinates(A.corners(_t(spark, folder, SURVEY_AREAS)), _enriched(spark, folder))

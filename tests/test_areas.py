@@ -118,6 +118,26 @@ def test_raster_has_every_centre_inside_or_on_a_border(spark, monkeypatch):
     assert len(got) == len(want) and set(map(tuple, got)) == want
 
 
+@pytest.mark.parametrize("decimals", [0, 2, 4])
+def test_points_are_found_inside_or_on_borders(spark, monkeypatch, decimals):
+    monkeypatch.setattr(overlay, "EDGES", 8)
+    monkeypatch.setattr(overlay, "POINTS", 50)
+    rng = random.Random(decimals)
+    shapes = {"b": [[square(-7, -5, 14), square(-1, -1, 4)]], "a": [[square(5, 3, 6)]], "d": [[square(-1, -1, 2)]], "big": [[square(-300, 100, 200)]]}
+    shapes |= {f"e{i}": [[[(rng.randint(-20, 40), rng.randint(20, 60)) for _ in range(3)]]] for i in range(8)}
+    rows = [(k, p, s, geometry(g)) for k, g in shapes.items() for p, s in (("2", None), ("1", "T"))] + [(None, "0", "V", geometry([[square(0, 0, 50)]]))]
+    enriched = spark.createDataFrame(rows, f"municipality_code string, postal_code string, state string, geometry {GEOMETRY}")
+    asked = [tuple(round(rng.uniform(low, 62), decimals) for low in (-25, -12)) for _ in range(500)] + [(-200.0, 150.0), (-900.0, 7.0), (5.0, 5.0), (-7.0, -5.0)]
+    df = spark.createDataFrame([*asked, asked[0], (None, 1.0), (1.0, None)], "x double, y double")
+    want = set()
+    for x, y in set(asked):
+        at = Fraction(str(x)), Fraction(str(y))
+        held = [k for k, g in shapes.items() if covers(g, *at) or any(touches(r, *at) for p in g for r in p)]
+        want.add((x, y, min(held), "1", "T") if held else (x, y, None, None, None))
+    got = A.locate_coordinates(df, enriched).collect()
+    assert len(got) == len(want) and set(map(tuple, got)) == want
+
+
 def test_a_dense_place_is_spread_over_many_squares(spark, monkeypatch):
     monkeypatch.setattr(overlay, "EDGES", 50)
     rows = [(geometry([[square(x, y)]]),) for x in range(40) for y in range(40)] + [(geometry([[square(10**6, 10**6, 5000)]]),)]
