@@ -280,3 +280,23 @@ def test_municipality_layer_by_name_matches_jts(spark, data_dir):
         area, _, parts, holes, _, _ = _jts_measures(_jts_union(spark, geoms))
         assert layer[k]["area"] == pytest.approx(area, rel=1e-9), k
         assert (layer[k]["parts"], layer[k]["holes"]) == (parts, holes), k
+
+
+def _stored(spark):
+    """Files in the checkpoint folder that are not hidden."""
+    root = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    return {os.path.join(d, f) for d, _, names in os.walk(os.path.join(root, "grenzwerk-rounds")) for f in names if f.startswith("part-")}
+
+
+def test_outlines_across_tiles(spark, monkeypatch):
+    """Chains that leave their tile are linked again, and only what the result reads stays stored."""
+    from grenzwerk.operators import chains
+
+    monkeypatch.setattr(chains, "TILE_EDGES", 3)
+    before = _stored(spark)
+    res = {r["case"]: r for r in dissolve(_frame(spark, CASES), ["case"]).collect()}
+    for name, (_, expected) in CASES.items():
+        r = res[name]
+        assert (r["area"], r["perimeter"], r["parts"], r["holes"]) == tuple(map(float, expected[:2])) + expected[2:], name
+        assert _is_valid(spark, r["geometry"]), name
+    assert len({os.path.dirname(f) for f in _stored(spark) - before}) == 2
