@@ -51,3 +51,12 @@ def test_edition_statuses(spark):
         "b": ("renamed_reshaped", "B-Alt", "B"), "n": ("added", None, "New"), "o": ("removed", "Gone", None),
         "m": ("unchanged", "Moved", "Moved"),
     }
+
+
+def test_squares_suit_polygons_whose_parts_lie_far_apart(spark):
+    from grenzwerk.operators.overlay import _measure
+
+    parts = [u(0, 0), u(500_000, 0)]
+    apart = _frame(spark, [(NEW, "a", "A", parts)])
+    single = _frame(spark, [(NEW, "a", "A", [p]) for p in parts])
+    assert _measure(apart, "geometry") == _measure(single, "geometry")
