@@ -10,13 +10,16 @@
   whose commit log makes the append exactly-once.
 * :func:`district_postal_bridge_stream` deduplicates district-postal pairs
   across batches in the state store and appends each new pair once.
+
+Every batch opens and stores all parts of the state, however few rows arrive.
+So a stream has no more of them than tasks run at once; see :func:`_start`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ..functions.codes import district_of
 from ..functions.links import workbook_link
@@ -28,6 +31,23 @@ from ..sinks import tables as S
 
 LINK_COLUMNS = ["url", "page_id", "fetched_at", "link"]
 
+PARTITIONS = "spark.sql.shuffle.partitions"
+#: Parts of a new stream's state, at least if the session's setting allows as many.
+STATE_PARTS = 16
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a stream whose shuffles and state have one part for each task that can run at once.
+
+    The stream takes the setting over when it starts, and keeps it in its checkpoint.
+    """
+    before = spark.conf.get(PARTITIONS)
+    spark.conf.set(PARTITIONS, min(int(before), max(STATE_PARTS, spark.sparkContext.defaultParallelism)))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(PARTITIONS, before)
+
 
 def latest_links_stream(pages: DataFrame, root: str, name: str, checkpoint: str, *, available_now: bool = True,
                         trigger_seconds: int = 60) -> StreamingQuery:
@@ -65,7 +85,7 @@ def enriched_boundaries_stream(boundaries: DataFrame, municipalities: DataFrame,
     enriched = enrich(layer_features(boundaries), municipalities, sheet).select(*ENRICHED_COLUMNS)
     w = enriched.writeStream.format("parquet").outputMode("append").option("path", path) \
         .option("checkpointLocation", checkpoint)
-    return (w.trigger(availableNow=True) if available_now else w).start()
+    return _start(boundaries.sparkSession, w.trigger(availableNow=True) if available_now else w)
 
 
 def district_postal_bridge_stream(localities: DataFrame, districts: DataFrame, path: str, checkpoint: str, *,
@@ -81,4 +101,4 @@ def district_postal_bridge_stream(localities: DataFrame, districts: DataFrame, p
     )
     w = bridge.writeStream.format("parquet").outputMode("append").option("path", path) \
         .option("checkpointLocation", checkpoint)
-    return (w.trigger(availableNow=True) if available_now else w).start()
+    return _start(localities.sparkSession, w.trigger(availableNow=True) if available_now else w)
