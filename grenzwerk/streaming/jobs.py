@@ -76,7 +76,7 @@ def latest_links_stream(pages: DataFrame, root: str, name: str, checkpoint: str,
 
     w = newest.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=f"{trigger_seconds} seconds")
-    return w.start()
+    return _start(pages.sparkSession, w)
 
 
 def enriched_boundaries_stream(boundaries: DataFrame, municipalities: DataFrame, sheet: DataFrame, path: str,
