@@ -81,8 +81,11 @@ def latest_links_stream(pages: DataFrame, root: str, name: str, checkpoint: str,
 
 def enriched_boundaries_stream(boundaries: DataFrame, municipalities: DataFrame, sheet: DataFrame, path: str,
                                checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
-    """Start the stream that appends enriched rows for arriving boundary features."""
-    enriched = enrich(layer_features(boundaries), municipalities, sheet).select(*ENRICHED_COLUMNS)
+    """Start the stream that appends enriched rows for arriving boundary features.
+
+    The registers are joined by sorting: broadcast, they would pass through the driver whole in every batch.
+    """
+    enriched = enrich(layer_features(boundaries), municipalities.hint("merge"), sheet.hint("merge")).select(*ENRICHED_COLUMNS)
     w = enriched.writeStream.format("parquet").outputMode("append").option("path", path) \
         .option("checkpointLocation", checkpoint)
     return _start(boundaries.sparkSession, w.trigger(availableNow=True) if available_now else w)
